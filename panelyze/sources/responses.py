@@ -165,20 +165,25 @@ def _record_array(body: Column, root: Column) -> Column:
     return F.coalesce(direct, F.expr(_FALLBACK_RECORD))
 
 
+def records_of(accepted: DataFrame) -> DataFrame:
+    """Explode accepted responses (``response_id``, ``body``, ``_root``, ...) into records.
+
+    Adds ``position`` (0-based place in the array) and ``record`` (map of the
+    record's keys to their text; NULL for an element that is not an object).
+    """
+    keep = [c for c in accepted.columns if c not in ("body", "_root", "_kind", "declared_count", "record_count")]
+    return accepted.select(
+        *keep, F.posexplode(_record_array(F.col("body"), F.col("_root"))).alias("position", "record")
+    )
+
+
 def unnest_responses(responses: DataFrame) -> DataFrame:
     """One row per raw record of each accepted response.
 
-    Columns: response_id, request_id, position (0-based place in the array),
-    record (map of the record's keys to their text; NULL for a non-object).
+    Columns: response_id, request_id, run_id, position, record.
     """
-    accepted = accepted_responses(responses)
-    exploded = accepted.select(
-        "response_id",
-        "request_id",
-        "run_id",
-        F.posexplode(_record_array(F.col("body"), F.col("_root"))).alias("position", "record"),
-    )
-    return exploded
+    accepted = accepted_responses(responses).select("response_id", "request_id", "run_id", "body", "_root")
+    return records_of(accepted)
 
 
 def _field(record: Column, key: str) -> Column:
