@@ -11,9 +11,12 @@ so a name that changes within the baseline splits a series, and repeated shock
 or recovery rows multiply its result rows. Both follow from treating the panel
 as the relational table it is.
 
-Plan: one scan, one filter to the years in play, and one exchange on the series
-key shared by the baseline aggregate and both joins (the joins see their inputs
-already clustered on that key, so no further shuffle is planned).
+Plan: the panel is scanned once, filtered to the years in play (a few of the
+calendar's years), and that slice is written once as a reliable checkpoint in
+the session's checkpoint folder. The baseline aggregate (map-side combined) and
+both joins read the slice, so only the slice is shuffled. Without the
+checkpoint each branch would scan the whole panel again, since Catalyst pushes
+each branch's own year filter down to its own scan.
 """
 
 from __future__ import annotations
@@ -35,6 +38,14 @@ from panelyze.schema import (
 )
 
 
+def _pinned(rows: DataFrame) -> DataFrame:
+    """Materialise ``rows`` once as a reliable checkpoint in the session's checkpoint folder."""
+    from panelyze.plans.workspace import work_root
+
+    work_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def _impact(baseline: DataFrame, shock: DataFrame, recovery: DataFrame, keys: list[str], lower_is_better: Polarity) -> DataFrame:
     joined = baseline.join(shock, keys, "left").join(recovery, keys, "left")
     flagged = with_polarity(joined, lower_is_better)
@@ -65,8 +76,8 @@ def shock_recovery(
         usable_rows(panel)
         .where(F.col("time_period").isin(years))
         .select(*LABEL_COLUMNS, "time_period", "obs_value")
-        .repartition(*SERIES_KEYS)
     )
+    rows = _pinned(rows)
     baseline = (
         rows.where(F.col("time_period").isin(base_years))
         .where(F.col("ref_area").isNotNull() & F.col("ref_area_name").isNotNull())
@@ -104,8 +115,8 @@ def shock_recovery_by_scenario(panel: DataFrame, scenarios: DataFrame, lower_is_
         usable_rows(panel)
         .select(*LABEL_COLUMNS, "time_period", "obs_value")
         .join(years, F.col("time_period") == F.col("year"))
-        .repartition("scenario_id", *SERIES_KEYS)
     )
+    rows = _pinned(rows)
     keys = ["scenario_id", *SERIES_KEYS]
     baseline = (
         rows.where(F.col("role") == "baseline")
