@@ -112,7 +112,7 @@ def approx_growth_quantiles(growth: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def growth_rank(growth: DataFrame, lower_is_better: Polarity = None) -> DataFrame:
+def growth_rank(growth: DataFrame, lower_is_better: Polarity = None, method: str = "auto") -> DataFrame:
     """Rank areas by growth within each indicator and year, respecting polarity.
 
     ``growth_rank`` is 1 plus the number of rows of the cross-section with a
@@ -120,15 +120,17 @@ def growth_rank(growth: DataFrame, lower_is_better: Polarity = None) -> DataFram
     ``cross_section_size`` counts the cross-section's rows.
     """
     flagged = with_polarity(growth, lower_is_better)
-    ranked = exact_rank(flagged, ["indicator_id", "time_period"], "growth_rate_pct", "lower_is_better", "growth_rank")
+    ranked = exact_rank(
+        flagged, ["indicator_id", "time_period"], "growth_rate_pct", "lower_is_better", "growth_rank", method
+    )
     return ranked.select(
         "ref_area", "indicator_id", "time_period", "growth_rate_pct", "growth_rank", "cross_section_size"
     )
 
 
-def top_movers(growth: DataFrame, lower_is_better: Polarity = None, top: int = 10) -> DataFrame:
+def top_movers(growth: DataFrame, lower_is_better: Polarity = None, top: int = 10, method: str = "auto") -> DataFrame:
     """The ``top`` best-growing areas of each indicator and year; ties at the cut are kept."""
-    ranked = growth_rank(growth, lower_is_better)
+    ranked = growth_rank(growth, lower_is_better, method)
     return ranked.where(F.col("growth_rank") <= top).select(
         "indicator_id", "time_period", "ref_area", "growth_rate_pct", "growth_rank"
     )

@@ -7,11 +7,12 @@ rank (1, 1, 3). The score is ``(value - min) / (max - min) * 100`` over the
 cross-section, 50 when it is flat, and is not inverted for lower-is-better
 indicators. A NULL value gets a NULL rank and score and affects no other row.
 
-Two plans compute the same ranks:
+Two plans compute the same ranks, and ``method="auto"`` (the default) picks one
+after measuring the largest cross-section with one partial aggregate:
 
 * ``method="window"`` sorts each cross-section inside one task. It is the right
   plan when cross-sections are bounded by a small dimension (nations).
-* ``method="distributed"`` (the default) never puts a cross-section in one task.
+* ``method="distributed"`` never puts a cross-section in one task.
   It first counts rows per distinct value (map-side combined, so a value
   repeated a billion times is one row after the first stage), splits each
   cross-section's distinct values into buckets at approximate quantiles, sums
@@ -32,11 +33,15 @@ from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, signed
 
 # Default number of value buckets per cross-section in the distributed rank.
 RANK_BUCKETS = 64
+# Largest cross-section (rows) that ``method="auto"`` sorts inside one task.
+WINDOW_ROW_LIMIT = 1_000_000
 # Accuracy passed to percentile_approx (position error at most n / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def _cross_section_stats(counts: DataFrame, keys: Sequence[str], fractions: list[float] | None) -> DataFrame:
+def _cross_section_stats(
+    counts: DataFrame, keys: Sequence[str], fractions: list[float] | None, accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
     """Per cross-section: non-null rows, value range and optional quantiles of the signed key."""
     aggs = [
         F.sum("_n").alias("_size"),
@@ -45,7 +50,7 @@ def _cross_section_stats(counts: DataFrame, keys: Sequence[str], fractions: list
         F.max("_s").alias("_s_max"),
     ]
     if fractions:
-        aggs.append(F.percentile_approx("_s", fractions, QUANTILE_ACCURACY).alias("_bounds"))
+        aggs.append(F.percentile_approx("_s", fractions, accuracy).alias("_bounds"))
     stats = counts.groupBy(*keys).agg(*aggs)
     # Back from the signed key to the value range: s = v where lower is better, else -v.
     v_min = F.when(F.col("_lower_cs"), F.col("_s_min")).otherwise(-F.col("_s_max"))
@@ -53,14 +58,21 @@ def _cross_section_stats(counts: DataFrame, keys: Sequence[str], fractions: list
     return stats.withColumn("_v_min", v_min).withColumn("_v_max", v_max)
 
 
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys`` (one partial aggregate; 0 for no rows)."""
+    biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(biggest or 0)
+
+
 def exact_rank(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     lower: str,
     out: str = "rank",
-    method: str = "distributed",
+    method: str = "auto",
     buckets: int = RANK_BUCKETS,
+    window_row_limit: int = WINDOW_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``out`` (exact rank, long) and ``cross_section_size`` (non-null values) to ``df``.
 
@@ -68,6 +80,8 @@ def exact_rank(
     callers that scale values; drop them when not needed.
     """
     keys = list(keys)
+    if method == "auto":
+        method = "window" if largest_group(df, keys) <= window_row_limit else "distributed"
     s = signed_value(value, lower)
     if method == "window":
         w_all = Window.partitionBy(*keys)
@@ -89,7 +103,8 @@ def exact_rank(
         .agg(F.count(F.lit(1)).alias("_n"), F.max(lower).alias("_lower"))
     )
     fractions = [i / buckets for i in range(1, buckets)]
-    stats = _cross_section_stats(counts, keys, fractions)
+    # Bucket bounds only steer how work is split, so a coarse sketch is enough.
+    stats = _cross_section_stats(counts, keys, fractions, accuracy=4 * buckets)
 
     bucketed = counts.join(stats.select(*keys, "_bounds"), keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))
@@ -149,7 +164,7 @@ def approx_rank(
 def rank_and_scale(
     panel: DataFrame,
     lower_is_better: Polarity = None,
-    method: str = "distributed",
+    method: str = "auto",
 ) -> DataFrame:
     """Within each indicator and year, the polarity-aware rank and 0-100 score of every row.
 

@@ -49,7 +49,7 @@ def run_report(
     baseline_years: Iterable[int] = DEFAULT_BASELINE_YEARS,
     shock_year: int = DEFAULT_SHOCK_YEAR,
     recovery_year: int = DEFAULT_RECOVERY_YEAR,
-    rank_method: str = "distributed",
+    rank_method: str = "auto",
 ) -> list[tuple[str, str, str, int]]:
     """Compute and export ``growth_rates``, ``covid_impact`` and ``rankings``.
 
