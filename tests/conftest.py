@@ -13,7 +13,9 @@ REPO = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(REPO))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 # Python workers start from the environment, so they need the package path too.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [str(REPO), os.environ.get("PYTHONPATH", "")] if p)
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [str(REPO), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")] if p
+)
 
 
 @pytest.fixture(scope="session")
