@@ -66,24 +66,37 @@ class GrowthStore:
         + [T.StructField("time_period", T.LongType(), True), T.StructField("obs_value", T.DoubleType(), True)]
     )
 
+    _KEY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SERIES_KEYS])
+    _GROWTH_SCHEMA = T.StructType(
+        _ROW_SCHEMA.fields
+        + [T.StructField("prev_value", T.DoubleType(), True), T.StructField("growth_rate_pct", T.DoubleType(), True)]
+    )
+    _COMMIT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Appending nothing creates the folders if needed and changes no data.
+        for name, schema in (
+            ("landed", self._ROW_SCHEMA),
+            ("growth", self._GROWTH_SCHEMA),
+            ("touched", self._KEY_SCHEMA),
+            ("commits", self._COMMIT_SCHEMA),
+        ):
+            self._append(spark.createDataFrame([], self._tagged(schema)), name)
+
+    @staticmethod
+    def _tagged(schema: T.StructType) -> T.StructType:
+        return T.StructType(schema.fields + [T.StructField(_B, T.LongType()), T.StructField(_W, T.StringType())])
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(_B, T.LongType()), T.StructField(_W, T.StringType())])
-        try:
-            return self.spark.read.schema(full).parquet(self._path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(self._tagged(schema)).parquet(self._path(name))
 
     def _chosen_writes(self) -> DataFrame:
-        commits = self._read("commits", T.StructType([T.StructField("rows", T.LongType())]))
+        commits = self._read("commits", self._COMMIT_SCHEMA)
         return commits.groupBy(_B).agg(F.min(_W).alias(_W))
 
     def _committed(self, name: str, schema: T.StructType) -> DataFrame:
@@ -110,14 +123,9 @@ class GrowthStore:
 
     def read(self) -> DataFrame:
         """Current growth rows: for each series, the rows of its newest committed version."""
-        key_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in SERIES_KEYS])
-        touched = self._committed("touched", key_schema)
+        touched = self._committed("touched", self._KEY_SCHEMA)
         newest = touched.groupBy(*SERIES_KEYS).agg(F.max(_B).alias(_B))
-        growth_schema = T.StructType(
-            self._ROW_SCHEMA.fields
-            + [T.StructField("prev_value", T.DoubleType(), True), T.StructField("growth_rate_pct", T.DoubleType(), True)]
-        )
-        growth = self._committed("growth", growth_schema)
+        growth = self._committed("growth", self._GROWTH_SCHEMA)
         return growth.join(newest, [*SERIES_KEYS, _B], "left_semi").select(*GROWTH_COLUMNS)
 
 
