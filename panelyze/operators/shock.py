@@ -12,11 +12,12 @@ or recovery rows multiply its result rows. Both follow from treating the panel
 as the relational table it is.
 
 Plan: the panel is scanned once, filtered to the years in play (a few of the
-calendar's years), and that slice is written once as a reliable checkpoint in
-the session's checkpoint folder. The baseline aggregate (map-side combined) and
-both joins read the slice, so only the slice is shuffled. Without the
-checkpoint each branch would scan the whole panel again, since Catalyst pushes
-each branch's own year filter down to its own scan.
+calendar's years), and that slice is written once as a Parquet table in a new
+folder of the session's shared work area (``spark.checkpoint.dir``). The
+baseline aggregate (map-side combined) and both joins read the slice, so only
+the slice is shuffled. Without the written slice each branch would scan the
+whole panel again, since Catalyst pushes each branch's own year filter down to
+its own scan.
 """
 
 from __future__ import annotations
@@ -39,11 +40,16 @@ from panelyze.schema import (
 
 
 def _pinned(rows: DataFrame) -> DataFrame:
-    """Materialise ``rows`` once as a reliable checkpoint in the session's checkpoint folder."""
-    from panelyze.plans.workspace import work_root
+    """Write ``rows`` once as Parquet in a new folder of the shared work area and read it back.
 
-    work_root(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    A written table cuts the lineage like a checkpoint, and being columnar it
+    lets each branch read only the columns it needs.
+    """
+    from panelyze.plans.workspace import new_run_dir
+
+    path = new_run_dir(rows.sparkSession, "shock_slices")
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _impact(baseline: DataFrame, shock: DataFrame, recovery: DataFrame, keys: list[str], lower_is_better: Polarity) -> DataFrame:

@@ -141,8 +141,8 @@ def test_plan_shapes(spark, sf001):
     growth_plan = _plan(growth)
     assert growth_plan.count("Exchange hashpartitioning") == 1
     impact_plan = _plan(jobs.shock_recovery(spark, sf001))
-    # The panel is read once into a checkpoint; the analysis reads only that slice.
-    assert "observations.parquet" not in impact_plan and "Scan ExistingRDD" in impact_plan
+    # The panel is read once into a written slice; the analysis reads only that slice.
+    assert "observations.parquet" not in impact_plan and "shock_slices" in impact_plan
     select_plan = _plan(jobs.select_periods(spark, sf001))
     assert "PushedFilters: [In(time_period" in select_plan
     # Column pruning reaches the scan: columns the analysis never reads are not read.
