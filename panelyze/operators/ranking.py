@@ -64,6 +64,17 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return int(biggest or 0)
 
 
+def rank_method_for(panel: DataFrame, keys: Sequence[str] = ("indicator_id", "time_period")) -> str:
+    """Rank plan for cross-sections drawn from ``panel`` (or from rows derived from it).
+
+    Measured on the panel itself: derived rows such as growth steps never
+    outnumber the panel rows of their cross-section, so this bound is safe and
+    avoids computing the derived rows twice.
+    """
+    rows = usable_rows(panel) if "time_period" in keys else panel
+    return "window" if largest_group(rows, list(keys)) <= WINDOW_ROW_LIMIT else "distributed"
+
+
 def exact_rank(
     df: DataFrame,
     keys: Sequence[str],

@@ -79,14 +79,16 @@ def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def growth_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas ranked by growth within each indicator and year."""
-    growth = growth_ops.period_growth(_obs(spark, base_dir))
-    return growth_ops.growth_rank(growth, _catalogue(spark, base_dir))
+    panel = _obs(spark, base_dir)
+    method = ranking_ops.rank_method_for(panel)
+    return growth_ops.growth_rank(growth_ops.period_growth(panel), _catalogue(spark, base_dir), method)
 
 
 def top_movers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best-growing areas per indicator and year, ties at the cut kept."""
-    growth = growth_ops.period_growth(_obs(spark, base_dir))
-    return growth_ops.top_movers(growth, _catalogue(spark, base_dir))
+    panel = _obs(spark, base_dir)
+    method = ranking_ops.rank_method_for(panel)
+    return growth_ops.top_movers(growth_ops.period_growth(panel), _catalogue(spark, base_dir), method=method)
 
 
 def composite_score(spark: SparkSession, base_dir: str) -> DataFrame:
