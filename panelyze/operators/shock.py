@@ -66,11 +66,17 @@ def shock_recovery(
     baseline_years: Iterable[int] = DEFAULT_BASELINE_YEARS,
     shock_year: int = DEFAULT_SHOCK_YEAR,
     recovery_year: int = DEFAULT_RECOVERY_YEAR,
+    assume_unique: bool = False,
 ) -> DataFrame:
     """Baseline mean, shock value and change, recovery value and recovered flag per series.
 
     ``baseline_years`` is a set of years (any number, not necessarily
     consecutive); a series without a row in any of them is absent.
+
+    ``assume_unique=True`` states that the panel key (area, indicator, year) is
+    unique and each series has one non-null area and indicator name, as in
+    panels built by aggregation. The result is then the same and is computed
+    in one pass: a single conditional aggregate per series, with no join.
     Columns: ref_area, ref_area_name, indicator_id, indicator_name,
     baseline_avg, shock_value, recovery_value, shock_change_pct, recovered.
     """
@@ -78,6 +84,8 @@ def shock_recovery(
     if not base_years:
         raise ValueError("baseline_years must name at least one year")
     years = sorted(set(base_years) | {int(shock_year), int(recovery_year)})
+    if assume_unique:
+        return _one_pass(panel, lower_is_better, base_years, int(shock_year), int(recovery_year), years)
     rows = (
         usable_rows(panel)
         .where(F.col("time_period").isin(years))
@@ -98,6 +106,26 @@ def shock_recovery(
     return _impact(baseline, shock, recovery, SERIES_KEYS, lower_is_better).select(*IMPACT_COLUMNS)
 
 
+def _one_pass(panel: DataFrame, lower_is_better: Polarity, base_years, shock_year: int, recovery_year: int, years) -> DataFrame:
+    year, value = F.col("time_period"), F.col("obs_value")
+    rows = usable_rows(panel).where(year.isin(years)).select(*LABEL_COLUMNS, "time_period", "obs_value")
+    named = F.col("ref_area_name").isNotNull() & F.col("indicator_name").isNotNull()
+    per_series = rows.where(F.col("ref_area").isNotNull() & F.col("indicator_id").isNotNull() & named).groupBy(
+        *LABEL_COLUMNS
+    ).agg(
+        F.count(F.when(year.isin(base_years), F.lit(1))).alias("_base_rows"),
+        F.avg(F.when(year.isin(base_years), value)).alias("baseline_avg"),
+        F.max(F.when(year == shock_year, value)).alias("shock_value"),
+        F.max(F.when(year == recovery_year, value)).alias("recovery_value"),
+    )
+    impact = with_polarity(per_series.where(F.col("_base_rows") > 0), lower_is_better)
+    return (
+        impact.withColumn("shock_change_pct", percent_change("shock_value", "baseline_avg"))
+        .withColumn("recovered", is_recovered("recovery_value", "baseline_avg", F.col("lower_is_better")))
+        .select(*IMPACT_COLUMNS)
+    )
+
+
 def scenario_years(scenarios: DataFrame) -> DataFrame:
     """One row per scenario, year and role (``baseline``, ``shock`` or ``recovery``)."""
     base = scenarios.select(

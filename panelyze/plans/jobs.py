@@ -280,12 +280,14 @@ def customer_indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _order_shock(panel: DataFrame) -> DataFrame:
+    # Order panels come from an aggregate, so their keys are unique and names fixed.
     return shock_ops.shock_recovery(
         panel,
         order_src.ORDER_LOWER_IS_BETTER,
         order_src.ORDER_BASELINE_YEARS,
         order_src.ORDER_SHOCK_YEAR,
         order_src.ORDER_RECOVERY_YEAR,
+        assume_unique=True,
     )
 
 

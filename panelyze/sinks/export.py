@@ -13,7 +13,7 @@ or the driver, and no existing folder is removed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +43,23 @@ def json_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_json(df: DataFrame, path: str) -> int:
+def _ordered(df: DataFrame, order_by: Sequence[str] | None) -> DataFrame:
+    # A global sort range-partitions the rows, so part files follow one another in order.
+    return df.orderBy(*order_by) if order_by else df
+
+
+def write_json(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> int:
     """Write ``df`` as JSON Lines into the new folder ``path``; return the rows written."""
     obs = Observation("json_rows")
-    counted = json_safe(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted = _ordered(json_safe(df), order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
     counted.write.mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
     return int(obs.get["rows"])
 
 
-def write_csv(df: DataFrame, path: str) -> int:
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> int:
     """Write ``df`` as CSV with a header into the new folder ``path``; return the rows written."""
     obs = Observation("csv_rows")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted = _ordered(df, order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
     counted.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
@@ -69,7 +74,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def export_tables(tables: Mapping[str, DataFrame], out_dir: str, formats: tuple[str, ...] = ("json", "csv")) -> list[tuple[str, str, str, int]]:
+def export_tables(
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    formats: tuple[str, ...] = ("json", "csv"),
+    order_by: Mapping[str, Sequence[str]] | None = None,
+) -> list[tuple[str, str, str, int]]:
     """Write every table in every format under ``out_dir``; return the manifest.
 
     ``out_dir`` must be a folder no earlier export used (jobs take a fresh run
@@ -77,6 +87,7 @@ def export_tables(tables: Mapping[str, DataFrame], out_dir: str, formats: tuple[
     supersedes it without deleting anything. Each table is computed once and
     kept (memory, spilling to disk) for its writes. The manifest lists
     ``(table, format, path, rows)`` in table order, JSON before CSV.
+    ``order_by`` optionally names sort columns per table for ordered files.
     """
     writers = {"json": write_json, "csv": write_csv}
     manifest = []
@@ -85,7 +96,8 @@ def export_tables(tables: Mapping[str, DataFrame], out_dir: str, formats: tuple[
         try:
             for fmt in formats:
                 path = f"{out_dir.rstrip('/')}/{name}/{fmt}"
-                manifest.append((name, fmt, path, writers[fmt](kept, path)))
+                order = (order_by or {}).get(name)
+                manifest.append((name, fmt, path, writers[fmt](kept, path, order)))
         finally:
             kept.unpersist()
     return manifest

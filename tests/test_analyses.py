@@ -232,3 +232,15 @@ def test_composite_score_orients_polarity(spark):
     got = rows_of(composite_score(df, LOWER), "ref_area", "composite_score", "indicators")
     assert got == [("A", 50.0, 2), ("B", 50.0, 2)]
     assert composite_score(df, LOWER).where(F.col("composite_score") > 100).count() == 0
+
+
+def test_one_pass_impact_agrees_with_join_form_on_unique_keys(spark, sf001):
+    from panelyze.plans import jobs
+
+    panel_df = jobs.customer_indicator_panel(spark, sf001)
+    args = (["URGENT"], (1995, 1996), 1997, 2000)
+    joined = shock_recovery(panel_df, *args)
+    one_pass = shock_recovery(panel_df, *args, assume_unique=True)
+    from compare import spark_rows
+
+    assert spark_rows(one_pass) == spark_rows(joined)

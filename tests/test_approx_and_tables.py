@@ -147,3 +147,11 @@ def test_plan_shapes(spark, sf001):
     assert "PushedFilters: [In(time_period" in select_plan
     # Column pruning reaches the scan: columns the analysis never reads are not read.
     assert "unit_measure" not in growth_plan and "loaded_at" not in growth_plan
+
+
+def test_ordered_export(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
+    base = scratch()
+    manifest = export.export_tables({"t": df}, base, ("json",), {"t": ["k"]})
+    back = spark.read.schema("k int, v string").json(manifest[0][2])
+    assert [r["k"] for r in back.collect()] == [1, 2, 3]

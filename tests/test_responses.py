@@ -6,7 +6,6 @@ import json
 import math
 import re
 
-import pytest
 
 from collections import Counter
 from panelyze.sources import responses as rest
