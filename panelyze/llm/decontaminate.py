@@ -24,12 +24,10 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Words of test items in one automaton; more items are put into several, each with its own pass.
 AUTOMATON_WORDS = 2_000_000
 
-_LOWER = {c: c + 32 for c in range(65, 91)}
-
 
 def lower_ascii(text: str) -> str:
-    """Lower-case A-Z only."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
+    """Lower-case A-Z only, as bytes do."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
 def words(text: str | None) -> list[str]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.llm import bpe, decontaminate, line_dedup, sharding
+from panelyze.llm import bpe, decontaminate, labelled, line_dedup, near_dedup, quality, sharding, span_dedup, toxicity, vector_search
 from panelyze.llm.tables import read
 
 
@@ -27,9 +27,8 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_level_bpe(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of its token ids and of what they decode to."""
-    path = ranks_path or _ranks()
-    encoded = bpe.encode(read(spark, base_dir, "documents"), path, offsets=False)
-    return bpe.decode(encoded, path).select(
+    docs = read(spark, base_dir, "documents")
+    return bpe.encode(docs, ranks_path or _ranks(), offsets=False, decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -56,3 +55,52 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its shard of 24 and its slot there; shards are nearly equal in bytes."""
     placed = sharding.assign_shards(read(spark, base_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its group of near-duplicates, and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(read(spark, base_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its sentences, those in passages seen before, and a digest of the rest."""
+    kept = span_dedup.drop_repeated_passages(read(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_sentences", "n_removed", "removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth vector."""
+    vectors = read(spark, base_dir, "embeddings")
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def _training(spark: SparkSession, base_dir: str, parts: int, held: int) -> tuple[DataFrame, DataFrame]:
+    """All documents, and the labels outside the held-out fold."""
+    labels = read(spark, base_dir, "labels")
+    return read(spark, base_dir, "documents"), labels.where(labelled.remainder(F.col("doc_id"), parts) != held)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its toxicity, learned from two of three folds of the labels, and the nearest examples."""
+    docs, training = _training(spark, base_dir, 3, 1)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn(docs, training))
+    return scored.select(
+        "doc_id",
+        (labelled.remainder(F.col("doc_id"), 3) == 1).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+        F.slice("toxicity_evidence", 1, 3).alias("evidence"),
+    )
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its quality, learned from three of four folds of the labels."""
+    docs, training = _training(spark, base_dir, 4, 2)
+    scored = quality.score_quality(docs.select("doc_id", "text"), quality.learn(docs, training))
+    return scored.select(
+        "doc_id",
+        (labelled.remainder(F.col("doc_id"), 4) == 2).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
+    )
