@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,15 @@ EXAMPLES, TERMS = 20_000, 2_000
 BLOCK, NEAREST = 64, 15
 
 
-def terms(text: str | None) -> set[str]:
-    """The distinct words of a text in lower case, and their beginnings followed by ``*``."""
-    words = set(WORD.findall(text.lower())) if text else set()
-    return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
+def terms(text: str | None) -> dict[str, int]:
+    """How often each term occurs in a text, in lower case.
+
+    Terms are words, word beginnings (``begin*``, counted over distinct words) and beginnings
+    that two or more distinct words share (``begin**``).
+    """
+    words = Counter(WORD.findall(text.lower())) if text else Counter()
+    stems = Counter([w[:STEM] for w in words if len(w) > STEM])
+    return dict(words) | {s + "*": n for s, n in stems.items()} | {s + "**": n for s, n in stems.items() if n > 1}
 
 
 class ExampleIndex:
@@ -66,17 +72,11 @@ class ExampleIndex:
 
     def counts(self, text: str | None) -> dict[str, int]:
         """How often the vocabulary's terms occur in a text."""
-        found = terms(text) & self.at.keys()
-        if not found:
-            return {}
-        words = Counter(WORD.findall(text.lower()))
-        stems = Counter()
-        for word, n in words.items():
-            if len(word) > STEM:
-                stems[word[:STEM] + "*"] += n
-        return {t: stems[t] if t.endswith("*") else words[t] for t in found}
+        found = terms(text)
+        return {t: found[t] for t in found.keys() & self.at.keys()}
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the vocabulary and unit TF-IDF weights."""
         at = np.array(sorted(self.at[t] for t in counts), dtype=np.int64)
         by_at = {self.at[t]: n for t, n in counts.items()}
         weights = (1 + np.log(np.array([by_at[i] for i in at.tolist()], dtype=np.float64))) * self.idf[at]
@@ -117,7 +117,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
         all_texts, marked = Counter(), Counter()
         for batch in batches:
             for text, y in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-                found = terms(text.as_py())
+                found = terms(text.as_py()).keys()
                 all_texts.update(found)
                 if y:
                     marked.update(found)
@@ -165,9 +165,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def score(texts: Iterator) -> Iterator:
-        import pandas as pd
-
+    @F.pandas_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         found = shared.value
         for batch in texts:
             votes = [found.vote(*found.vector(found.counts(t))) for t in batch]
@@ -178,10 +177,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                 }
             )
 
-    scored = F.pandas_udf(score, "score double, evidence array<struct<doc_id:long,similarity:double,label:int>>", F.PandasUDFType.SCALAR_ITER)
     names = [c for c in docs.columns if c not in ("toxicity", "toxicity_evidence", "_scored")]
     return (
         docs.select(*names)
-        .withColumn("_scored", scored("text"))
+        .withColumn("_scored", score("text"))
         .select(*names, F.col("_scored.score").alias("toxicity"), F.col("_scored.evidence").alias("toxicity_evidence"))
     )
