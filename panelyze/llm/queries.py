@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.llm import bpe, decontaminate, labelled, line_dedup, near_dedup, quality, sharding, span_dedup, toxicity, vector_search
+from panelyze.llm import bpe, decontaminate, katz, labelled, line_dedup, near_dedup, quality, sharding, span_dedup, toxicity, vector_search
 from panelyze.llm.tables import read
 
 
@@ -104,3 +104,10 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its probability under a backoff model of six of seven folds, and under single words."""
+    held_out = labelled.remainder(F.col("doc_id"), 7) == 2
+    scored = katz.score_texts(read(spark, base_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
