@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelyze.llm.components import connected_components
 from panelyze.llm.decontaminate import lower_ascii
 from panelyze.llm.hashing import WORD, WordHashes, run_hashes, shingle_set
-from panelyze.llm.tables import land
+from panelyze.llm.tables import IdFilter, land
 
 #: Retained hashes of a sketch from which list keys are made, and consecutive values in a key.
 #: Two documents of similarity 0.85 then miss a common key about once in a million.
@@ -32,7 +32,7 @@ KEYED, RUN = 32, 3
 #: Retained hashes that estimate a similarity.
 SKETCH = 64
 #: Members of a list that one side of a comparison task holds.
-BLOCK = 256
+BLOCK = 512
 
 _SIGN = np.uint64(1 << 63)
 
@@ -160,8 +160,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 85) ->
         .select("doc_id", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
     )
     members = land(members, "compared-documents")
-    wanted = members.select("doc_id").distinct()
-    sets = _sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), shingle, "sets").select("doc_id", "shingles")
+    # Texts are read again only for compared documents; the join below drops the filter's few extras.
+    compared = IdFilter(members.select("doc_id")).keep(docs.select("doc_id", "text"))
+    sets = _sets(compared, shingle, "sets").select("doc_id", "shingles")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("doc_id").sort_values("doc_id")

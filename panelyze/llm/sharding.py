@@ -36,7 +36,7 @@ def pack(sizes: np.ndarray, bins: int) -> np.ndarray:
 
 def _packed(units: DataFrame, count: int, bins: int) -> DataFrame:
     """``unit, bin`` for ``count`` units with their sizes."""
-    parts = -(-count // PART_GROUPS)
+    parts = max(1, -(-count // PART_GROUPS))
     own_bins = bins if parts == 1 else bins * FINER
 
     def run(part: pd.DataFrame) -> pd.DataFrame:

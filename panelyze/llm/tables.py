@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import string
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,40 @@ def ascii_lower(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """A 64-bit key of a text, 0 for null, to tell rows apart that repeat a document id."""
     return F.coalesce(F.xxhash64(text), F.lit(0))
+
+
+class IdFilter:
+    """A bitmap of fixed size that tells most ids outside a set from those in it.
+
+    It never misses an id of the set, whatever the size of either. Its few megabytes can be
+    sent to every task, so rows can be dropped before a shuffle that a join would cost.
+    """
+
+    SEGMENTS, SEGMENT_BITS = 256, 1 << 18
+
+    def __init__(self, ids: DataFrame):
+        """``ids`` has one column, ``doc_id``."""
+        bits = self.SEGMENT_BITS
+
+        def segment(part: pd.DataFrame) -> pd.DataFrame:
+            marked = np.zeros(bits, dtype=bool)
+            marked[part["bit"].to_numpy()] = True
+            return pd.DataFrame({"segment": part["segment"].iloc[:1], "bits": [np.packbits(marked).tobytes()]})
+
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(self.SEGMENTS * bits))
+        places = ids.select(place.alias("place")).distinct().select((F.col("place") % bits).alias("bit"), F.floor(F.col("place") / bits).alias("segment"))
+        found = {r["segment"]: r["bits"] for r in places.groupBy("segment").applyInPandas(segment, "segment long, bits binary").collect()}
+        empty = bytes(bits // 8)
+        self.shared = ids.sparkSession.sparkContext.broadcast([found.get(i, empty) for i in range(self.SEGMENTS)])
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` whose ``doc_id`` may be in the set."""
+        bits, shared = self.SEGMENT_BITS, self.shared
+
+        @F.pandas_udf("boolean")
+        def marked(place: pd.Series) -> pd.Series:
+            table = np.frombuffer(b"".join(shared.value), dtype=np.uint8)
+            at = place.to_numpy()
+            return pd.Series((table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
+
+        return df.where(marked(F.pmod(F.xxhash64("doc_id"), F.lit(self.SEGMENTS * bits))))
