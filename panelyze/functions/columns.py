@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 INF = float("inf")
 
 # A period is usable when, without surrounding white space, only ASCII digits remain.
-_YEAR_PATTERN = r"^\s*([0-9]+)\s*$"
+_YEAR_PATTERN = r"^\s*([0-9]+)\s*\z"
 # Text that is exactly a decimal number: optional sign, digits, optional
 # fraction, optional exponent, nothing else (no spaces).
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -29,6 +29,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def join_group_values(df: DataFrame, groups: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add the columns of ``groups`` (one row per group) to every row of ``df``; null keys match null keys.
+
+    Groups are few next to rows, so they are broadcast when their number allows
+    it and the rows of a large group stay where they are.
+    """
+    keys = list(keys)
+    small = bounded_broadcast(groups.withColumnsRenamed({k: f"_group_{k}" for k in keys}))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_group_{k}"))
+    return df.join(small, same, "left").drop(*[f"_group_{k}" for k in keys])
+
+
 def with_year(df: DataFrame, period: str = "time_period", out: str = "year") -> DataFrame:
     """Add the integer year of ``period`` as ``out`` (NULL when not a plain year)."""
     return df.withColumn(out, period_year(period))

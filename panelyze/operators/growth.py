@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelyze.functions import is_finite, percent_change
-from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, sql_usable_rows, usable_rows, with_polarity
+from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, sql_usable_rows, usable_rows, with_polarity, signed_value
 from panelyze.operators.ranking import exact_rank
 from panelyze.schema import GROWTH_COLUMNS, LABEL_COLUMNS, SERIES_KEYS
 
@@ -128,11 +128,14 @@ def growth_rank(growth: DataFrame, lower_is_better: Polarity = None, method: str
     )
 
 
-def top_movers(growth: DataFrame, lower_is_better: Polarity = None, top: int = 10, method: str = "auto") -> DataFrame:
+def top_movers(growth: DataFrame, lower_is_better: Polarity = None, top: int = 10) -> DataFrame:
     """The ``top`` best-growing areas of each indicator and year; ties at the cut are kept."""
-    ranked = growth_rank(growth, lower_is_better, method)
-    return ranked.where(F.col("growth_rank") <= top).select(
-        "indicator_id", "time_period", "ref_area", "growth_rate_pct", "growth_rank"
+    flagged = with_polarity(growth, lower_is_better)
+    # A filter directly on a plain rank lets Spark drop most rows before it shuffles them.
+    best = Window.partitionBy("indicator_id", "time_period").orderBy(signed_value("growth_rate_pct", "lower_is_better"))
+    ranked = flagged.withColumn("growth_rank", F.rank().over(best)).where(F.col("growth_rank") <= top)
+    return ranked.select(
+        "indicator_id", "time_period", "ref_area", "growth_rate_pct", F.col("growth_rank").cast("long").alias("growth_rank")
     )
 
 

@@ -51,7 +51,8 @@ def duplicate_keys(landed: DataFrame) -> DataFrame:
     ``distinct_values`` counts distinct values with NULL and NaN each counting
     once; ``exact_repeats`` is rows minus distinct whole rows.
     """
-    whole = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_c"))
+    # Repeats are counted first; the two coarser steps then share one exchange on the key.
+    whole = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_c")).repartition(*PANEL_KEY)
     by_value = whole.groupBy(*PANEL_KEY, "obs_value").agg(
         F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_d")
     )

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelyze.functions import min_max_score
-from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, signed_value, sql_usable_rows, usable_rows, with_polarity
+from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, join_group_values, signed_value, sql_usable_rows, usable_rows, with_polarity
 
 # Default number of value buckets per cross-section in the distributed rank.
 RANK_BUCKETS = 64
@@ -117,7 +117,7 @@ def exact_rank(
     # Bucket bounds only steer how work is split, so a coarse sketch is enough.
     stats = _cross_section_stats(counts, keys, fractions, accuracy=4 * buckets)
 
-    bucketed = counts.join(stats.select(*keys, "_bounds"), keys).withColumn(
+    bucketed = join_group_values(counts, stats.select(*keys, "_bounds"), keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))
     )
     # Rows strictly better than each distinct value within its own bucket.
@@ -130,11 +130,13 @@ def exact_rank(
         .agg(F.sum("_n").alias("_bn"))
         .select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(w_off), F.lit(0)).alias("_offset"))
     )
-    ranks = within.join(offsets, [*keys, "_bucket"]).select(
+    ranks = join_group_values(within, offsets, [*keys, "_bucket"]).select(
         *keys, "_s", (F.col("_offset") + F.col("_within") + 1).cast("long").alias(out)
     )
-    ranked = keyed.join(ranks, [*keys, "_s"], "left")
-    sized = ranked.join(stats.select(*keys, F.col("_size").alias("cross_section_size"), "_v_min", "_v_max"), keys, "left")
+    # One row per distinct value: broadcast when few, else adaptive execution splits a value that many rows share.
+    ranked = join_group_values(keyed, ranks, [*keys, "_s"])
+    sizes = stats.select(*keys, F.col("_size").alias("cross_section_size"), "_v_min", "_v_max")
+    sized = join_group_values(ranked, sizes, keys)
     return sized.withColumn("cross_section_size", F.coalesce("cross_section_size", F.lit(0)).cast("long")).drop("_s")
 
 
@@ -160,7 +162,7 @@ def approx_rank(
     counts = keyed.where(F.col("_s").isNotNull()).select(*keys, "_s", F.lit(1).alias("_n"), F.col(lower).alias("_lower"))
     fractions = [i / resolution for i in range(1, resolution)]
     stats = _cross_section_stats(counts, keys, fractions)
-    joined = keyed.join(stats, keys, "left")
+    joined = join_group_values(keyed, stats, keys)
     better = F.size(F.filter("_bounds", lambda b: b < F.col("_s")))
     estimate = F.round(F.col("_size") * better / F.lit(float(resolution))).cast("long") + 1
     return joined.select(
@@ -224,7 +226,7 @@ def scaled_scores(panel: DataFrame, lower_is_better: Polarity = None) -> DataFra
     rows = with_polarity(usable_rows(panel), lower_is_better)
     keys = ["indicator_id", "time_period"]
     ranges = rows.groupBy(*keys).agg(F.min("obs_value").alias("_v_min"), F.max("obs_value").alias("_v_max"))
-    return rows.join(ranges, keys, "left").withColumn(
+    return join_group_values(rows, ranges, keys).withColumn(
         "normalised_score", min_max_score("obs_value", "_v_min", "_v_max")
     )
 

@@ -87,8 +87,7 @@ def growth_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_movers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best-growing areas per indicator and year, ties at the cut kept."""
     panel = _obs(spark, base_dir)
-    method = ranking_ops.rank_method_for(panel)
-    return growth_ops.top_movers(growth_ops.period_growth(panel), _catalogue(spark, base_dir), method=method)
+    return growth_ops.top_movers(growth_ops.period_growth(panel), _catalogue(spark, base_dir))
 
 
 def composite_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,9 +221,15 @@ def response_count_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def api_panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the panel from the recorded runs, write it as a table and return the table."""
+    """Build the panel from the recorded runs and return it.
+
+    The panel and the rejected requests are written side by side, as the tables
+    ``panel`` and ``rejected`` of a new folder.
+    """
     path = new_run_dir(spark, "api_panel_ingest")
-    rest.api_panel(_responses(spark, base_dir)).write.mode("errorifexists").parquet(f"{path}/panel")
+    responses = _responses(spark, base_dir)
+    rest.api_panel(responses).write.mode("errorifexists").parquet(f"{path}/panel")
+    rest.rejected_runs(rest.fetch_outcome(responses)).write.mode("errorifexists").parquet(f"{path}/rejected")
     return spark.read.parquet(f"{path}/panel")
 
 

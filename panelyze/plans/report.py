@@ -19,7 +19,7 @@ from panelyze.operators.common import Polarity
 from panelyze.operators.growth import period_growth
 from panelyze.operators.ranking import rank_and_scale
 from panelyze.operators.shock import shock_recovery
-from panelyze.schema import DEFAULT_BASELINE_YEARS, DEFAULT_RECOVERY_YEAR, DEFAULT_SHOCK_YEAR, RECORD_COLUMNS
+from panelyze.schema import DEFAULT_BASELINE_YEARS, DEFAULT_RECOVERY_YEAR, DEFAULT_SHOCK_YEAR
 from panelyze.sinks.export import export_tables
 
 MANIFEST_SCHEMA = T.StructType(
@@ -31,14 +31,18 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+#: Columns of the panel that the three analyses read.
+ANALYSED_COLUMNS = ["ref_area", "ref_area_name", "indicator_id", "indicator_name", "time_period", "obs_value"]
+
+
 class EmptyPanelError(ValueError):
     """The input panel has no rows; nothing was written."""
 
 
 def snapshot(panel: DataFrame, path: str) -> DataFrame:
-    """Write the panel's record columns once as Parquet under ``path`` and read them back."""
+    """Write the columns that the analyses use once as Parquet under ``path`` and read them back."""
     spark = panel.sparkSession
-    panel.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(path)
+    panel.select(*ANALYSED_COLUMNS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -54,13 +58,13 @@ def run_report(
     """Compute and export ``growth_rates``, ``covid_impact`` and ``rankings``.
 
     ``out_dir`` is a new folder for this run. Returns the export manifest
-    ``(table, format, path, rows)``. Raises :class:`EmptyPanelError` before any
-    table is written when the panel has no rows.
+    ``(table, format, path, rows)``. Raises :class:`EmptyPanelError` before
+    anything is written when the panel has no rows.
     """
+    if panel.isEmpty():
+        raise EmptyPanelError("the input panel has no rows; nothing was written")
     base = out_dir.rstrip("/")
     pinned = snapshot(panel, f"{base}/_input")
-    if pinned.isEmpty():
-        raise EmptyPanelError("the input panel has no rows; nothing was exported")
     results = {
         "growth_rates": period_growth(pinned),
         "covid_impact": shock_recovery(pinned, lower_is_better, baseline_years, shock_year, recovery_year),

@@ -8,7 +8,7 @@ batch, replaying it after a crash, or applying batches out of order leaves the
 same current table, and no file is ever rewritten or deleted.
 
 ``compact`` writes the current table as a new snapshot folder; reads then start
-from the newest snapshot plus the batches appended after it, which keeps reads
+from the newest snapshot plus the batches that it does not contain, which keeps reads
 proportional to the table rather than to its history.
 """
 
@@ -23,6 +23,7 @@ from panelyze.plans.workspace import run_id
 from panelyze.schema import LANDED_SCHEMA
 
 _BATCH = "_batch"
+_CONTENTS_SCHEMA = T.StructType([T.StructField("snapshot", T.StringType(), True), T.StructField(_BATCH, T.StringType(), True)])
 _STORED_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [T.StructField(_BATCH, T.StringType(), True)])
 
 
@@ -34,6 +35,7 @@ class KeyedPanelTable:
         self.path = path.rstrip("/")
         # Appending nothing creates the folders if needed and changes no data.
         empty = spark.createDataFrame([], _STORED_SCHEMA)
+        spark.createDataFrame([], _CONTENTS_SCHEMA).write.mode("append").parquet(self.contents_path)
         for folder in (self.changes_path, self.snapshots_path):
             empty.write.mode("append").partitionBy(_BATCH).parquet(folder)
 
@@ -45,6 +47,10 @@ class KeyedPanelTable:
     def snapshots_path(self) -> str:
         return f"{self.path}/snapshots"
 
+    @property
+    def contents_path(self) -> str:
+        return f"{self.path}/snapshot_contents"
+
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` (landed layout) into the table.
 
@@ -64,16 +70,25 @@ class KeyedPanelTable:
         snapshots = self._read_folder(self.snapshots_path)
         newest = snapshots.agg(F.max(_BATCH)).first()[0]
         if newest is not None:
-            changes = changes.where(F.col(_BATCH) > newest).unionByName(snapshots.where(F.col(_BATCH) == newest))
+            changes = changes.join(self._contents(newest), _BATCH, "left_anti")
+            changes = changes.unionByName(snapshots.where(F.col(_BATCH) == newest))
         return latest_panel_upsert(changes.drop(_BATCH))
 
+    def _contents(self, snapshot: str) -> DataFrame:
+        """Ids of the batches inside ``snapshot``."""
+        contents = self.spark.read.schema(_CONTENTS_SCHEMA).parquet(self.contents_path)
+        return contents.where(F.col("snapshot") == snapshot).select(_BATCH)
+
     def compact(self) -> None:
         """Write the current table as a new snapshot (single writer assumed).
 
-        The snapshot id is taken before reading, so every batch appended before
-        compaction started has a smaller id and is inside the snapshot; batches
-        appended later have larger ids and are read on top of it.
+        The batches it contains are listed before reading and kept with it. Every
+        other batch is read on top of the snapshot, whatever its id, so a slow
+        upsert or a machine with a slow clock loses nothing.
         """
-        key = run_id()
+        newest = self._read_folder(self.snapshots_path).agg(F.max(_BATCH)).first()[0]
+        key = max(run_id(), f"{newest}+" if newest else "")
+        batches = self._read_folder(self.changes_path).select(_BATCH).distinct().select(F.lit(key).alias("snapshot"), _BATCH)
+        batches.write.mode("append").parquet(self.contents_path)
         current = self.read()
         current.withColumn(_BATCH, F.lit(key)).write.mode("append").partitionBy(_BATCH).parquet(self.snapshots_path)

@@ -7,7 +7,8 @@ attempt decides the request: a JSON array, or an object whose ``value`` is an
 array, is accepted (``ok``); any other JSON is ``bad_shape`` and is not retried.
 A request without a usable attempt among its first three is ``failed``.
 
-All parsing runs in Spark's JSON and VARIANT expressions on the executors. The
+Bodies are parsed on the executors in Arrow batches, because Spark's own JSON functions
+rewrite numbers, accept text after the value and refuse very large bodies. The
 decision needs the attempts of a request together: that is one exchange on
 ``request_id``, and a request has at most a handful of attempts, so no task ever
 holds more than a few rows of one key.
@@ -17,14 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelyze.functions import decimal_text_to_double
+from panelyze.functions.json_text import NumberText, as_text, parse
 from panelyze.schema import DEFAULT_PERIODS, RECORD_COLUMNS
 
 MAX_ATTEMPTS = 3
-_INTEGRAL_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 # Raw upper-case keys of a service record, by normalised column.
 RECORD_KEYS = {
@@ -40,44 +43,62 @@ RECORD_KEYS = {
 }
 
 
-def _root_char(body: Column) -> Column:
-    """First character of the body after JSON white space ('[' or '{' for containers)."""
-    return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
+_ANSWER = T.StructType(
+    [
+        T.StructField("parsed", T.BooleanType()),
+        T.StructField("declared_count", T.LongType()),
+        T.StructField("record_count", T.LongType()),
+    ]
+)
+
+
+def _answer(body: str | None) -> tuple[bool, list | None, int | None]:
+    """Whether a body is JSON, its record array if it has one, and an envelope's whole ``count``."""
+    try:
+        root = parse(body)
+    except ValueError:
+        return False, None, None
+    if isinstance(root, list):
+        return True, root, None
+    records = root.get("value") if isinstance(root, dict) else None
+    if not isinstance(records, list):
+        return True, None, None
+    count = root.get("count")
+    whole = isinstance(count, NumberText) and count.lstrip("-").isdigit() and abs(int(count)) < 2**63
+    return True, records, int(count) if whole else None
+
+
+@F.pandas_udf(_ANSWER)
+def _described(bodies: pd.Series) -> pd.DataFrame:
+    rows = [(parsed, count, None if records is None else len(records)) for parsed, records, count in map(_answer, bodies)]
+    columns = list(zip(*rows, strict=True)) or [(), (), ()]
+    return pd.DataFrame(
+        {"parsed": pd.Series(columns[0], dtype=bool), "declared_count": pd.Series(columns[1], dtype="Int64"), "record_count": pd.Series(columns[2], dtype="Int64")}
+    )
+
+
+@F.pandas_udf(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+def _records(bodies: pd.Series) -> pd.Series:
+    return pd.Series(
+        [[{k: as_text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in _answer(b)[1] or ()] for b in bodies], dtype=object
+    )
 
 
 def classify_attempts(responses: DataFrame, body: str = "body", status: str = "http_status") -> DataFrame:
-    """Add ``_kind`` (``retry``, ``ok`` or ``bad_shape``), ``_root``, ``declared_count`` and ``record_count``.
+    """Add ``_kind`` (``retry``, ``ok`` or ``bad_shape``), ``declared_count`` and ``record_count``.
 
     ``declared_count`` is the envelope's ``count`` when it is a JSON integer;
     ``record_count`` is the length of the record array. Both are NULL unless the
-    attempt is ``ok``. The body is parsed once into a VARIANT column that is
-    dropped again before anything is shuffled.
+    attempt is ``ok``. Bodies of any size are parsed, by the rule of
+    :mod:`panelyze.functions.json_text`; only those with status 200 are looked at.
     """
-    parsed = responses.select(
-        "*",
-        F.try_parse_json(F.col(body)).alias("_v"),
-        _root_char(F.col(body)).alias("_root"),
-    ).select(
-        "*",
-        ((F.col(status) == 200) & F.col("_v").isNotNull()).alias("_usable"),
-        F.try_variant_get("_v", "$.value", "array<variant>").alias("_values"),
-    )
-    usable = F.coalesce(F.col("_usable"), F.lit(False))
-    is_array = usable & (F.col("_root") == "[")
-    is_envelope = usable & (F.col("_root") == "{") & F.col("_values").isNotNull()
-    kind = F.when(~usable, F.lit("retry")).when(is_array | is_envelope, F.lit("ok")).otherwise(F.lit("bad_shape"))
-    count_type = F.schema_of_variant(F.variant_get("_v", "$.count", "variant"))
-    declared = F.when(is_envelope & count_type.isin(_INTEGRAL_VARIANT_TYPES), F.try_variant_get("_v", "$.count", "bigint"))
-    records = F.when(is_array, F.size(F.try_variant_get("_v", "$", "array<variant>"))).when(
-        is_envelope, F.size("_values")
-    )
-    return parsed.select(
-        *responses.columns,
-        kind.alias("_kind"),
-        "_root",
-        declared.alias("declared_count"),
-        records.cast("long").alias("record_count"),
+    described = responses.withColumn("_answer", _described(F.when(F.col(status) == 200, F.col(body))))
+    kind = (
+        F.when(~F.col("_answer.parsed"), F.lit("retry"))
+        .when(F.col("_answer.record_count").isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("bad_shape"))
     )
+    return described.select(*responses.columns, kind.alias("_kind"), "_answer.declared_count", "_answer.record_count")
 
 
 def _first_attempts(classified: DataFrame) -> DataFrame:
@@ -138,43 +159,14 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-_FALLBACK_RECORD = """
-transform(
-  CASE WHEN _root = '[' THEN try_variant_get(try_parse_json(body), '$', 'array<variant>')
-       ELSE try_variant_get(try_parse_json(body), '$.value', 'array<variant>') END,
-  e -> CASE WHEN schema_of_variant(e) LIKE 'OBJECT%' THEN
-         transform_values(
-           try_variant_get(e, '$', 'map<string,variant>'),
-           (k, v) -> CASE WHEN is_variant_null(v) THEN CAST(NULL AS STRING)
-                          WHEN schema_of_variant(v) = 'STRING' THEN CAST(v AS STRING)
-                          ELSE to_json(v) END)
-       END)
-"""
-
-
-def _record_array(body: Column, root: Column) -> Column:
-    """Records of an accepted body as maps from key to text.
-
-    The fast path parses the array straight into maps. An array holding
-    something other than objects makes that parse NULL; then each element is
-    read as a VARIANT and non-objects become NULL records.
-    """
-    direct = F.when(root == "[", F.from_json(body, "array<map<string,string>>")).otherwise(
-        F.from_json(body, "struct<value:array<map<string,string>>>").getField("value")
-    )
-    return F.coalesce(direct, F.expr(_FALLBACK_RECORD))
-
-
 def records_of(accepted: DataFrame) -> DataFrame:
-    """Explode accepted responses (``response_id``, ``body``, ``_root``, ...) into records.
+    """Explode accepted responses (``response_id``, ``body``, ...) into records.
 
     Adds ``position`` (0-based place in the array) and ``record`` (map of the
     record's keys to their text; NULL for an element that is not an object).
     """
-    keep = [c for c in accepted.columns if c not in ("body", "_root", "_kind", "declared_count", "record_count")]
-    return accepted.select(
-        *keep, F.posexplode(_record_array(F.col("body"), F.col("_root"))).alias("position", "record")
-    )
+    keep = [c for c in accepted.columns if c not in ("body", "_kind", "declared_count", "record_count")]
+    return accepted.select(*keep, F.posexplode(_records("body")).alias("position", "record"))
 
 
 def unnest_responses(responses: DataFrame) -> DataFrame:
@@ -182,7 +174,7 @@ def unnest_responses(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, request_id, run_id, position, record.
     """
-    accepted = accepted_responses(responses).select("response_id", "request_id", "run_id", "body", "_root")
+    accepted = accepted_responses(responses).select("response_id", "request_id", "run_id", "body")
     return records_of(accepted)
 
 

@@ -31,7 +31,6 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -39,6 +38,8 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from panelyze.functions.json_text import parse
+
 ATTEMPT_SCHEMA = (
     "response_id bigint, request_id bigint, run_id bigint, request_indicator string, request_areas string, "
     "attempt int, http_status int, fetched_at timestamp, body string"
@@ -70,10 +71,10 @@ def _load(spec: str):
 
 
 def _usable(status, body) -> bool:
-    if status != 200 or body is None:
+    if status != 200:
         return False
     try:
-        json.loads(body)
+        parse(body)
     except ValueError:
         return False
     return True

@@ -41,7 +41,6 @@ _DECIDED_SCHEMA = T.StructType(
         T.StructField("request_id", T.LongType(), True),
         T.StructField("run_id", T.LongType(), True),
         T.StructField("body", T.StringType(), True),
-        T.StructField("_root", T.StringType(), True),
     ]
 )
 
@@ -100,9 +99,9 @@ def _make_decider(max_attempts: int):
             chosen = usable_rows[usable_rows["attempt"] == outcome].sort_values("response_id").head(1)
             state.update((sorted(seen), [seen[a] for a in sorted(seen)], None, True))
             if len(chosen) and chosen["_kind"].iloc[0] == "ok":
-                yield chosen[["response_id", "request_id", "run_id", "body", "_root"]]
+                yield chosen[["response_id", "request_id", "run_id", "body"]]
             return
-        keep = usable_rows[["response_id", "request_id", "run_id", "attempt", "_kind", "body", "_root"]]
+        keep = usable_rows[["response_id", "request_id", "run_id", "attempt", "_kind", "body"]]
         waiting_json = json.dumps(keep.to_dict(orient="records"), default=int) if len(keep) else None
         state.update((sorted(seen), [seen[a] for a in sorted(seen)], waiting_json, False))
 
@@ -112,7 +111,7 @@ def _make_decider(max_attempts: int):
 def decided_responses(attempts: DataFrame) -> DataFrame:
     """Stateful decision per request on a stream of attempts (``api_responses`` layout)."""
     classified = classify_attempts(attempts).select(
-        "response_id", "request_id", "run_id", "attempt", "body", "_kind", "_root"
+        "response_id", "request_id", "run_id", "attempt", "body", "_kind"
     )
     return classified.groupBy("request_id").applyInPandasWithState(
         _make_decider(_MAX_ATTEMPTS), _DECIDED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
