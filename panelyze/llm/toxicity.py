@@ -1,7 +1,7 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Terms are words and word beginnings. Those that tell the labels apart (by a likelihood
-ratio test on the examples) make up the vocabulary, and examples and texts are TF-IDF
+Terms are words and word beginnings. Those that mark toxic examples (by a likelihood
+ratio test) make up the vocabulary, and examples and texts are TF-IDF
 vectors over it. The examples form an inverted index in blocks: every term has its postings
 and its largest weight in each block, so blocks that cannot hold a near enough example are
 skipped and the nearest are exact. Their votes, weighted by similarity, are calibrated on
@@ -87,7 +87,8 @@ class ExampleIndex:
         bounds = weights @ self.most[at] if len(self.docs) else np.empty(0)
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == NEAREST and bounds[block] < best[-1][0]:
+            # Of equally near examples those found first count, so blocks that can only tie are skipped.
+            if bounds[block] <= 0 or len(best) == NEAREST and bounds[block] <= best[-1][0] + 1e-12:
                 break
             scores = np.zeros(BLOCK)
             for t, w in zip(at.tolist(), weights.tolist(), strict=True):
@@ -140,7 +141,9 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
         + part(texts - ones - n + one, texts - n, texts - ones)
     )
     # 25: a term passes by chance about once in a million.
-    chosen = counted.where("n >= 5").withColumn("ratio", ratio).where("ratio >= 25").orderBy(F.desc("ratio"), "term").limit(TERMS)
+    # Only terms that toxic texts have more often count; a text repeated a thousand times would else add all its words.
+    marks = one * float(max(texts, 1)) > n * float(ones)
+    chosen = counted.where((n >= 5) & marks).withColumn("ratio", ratio).where("ratio >= 25").orderBy(F.desc("ratio"), "term").limit(TERMS)
     vocabulary = [(r["term"], r["n"]) for r in chosen.collect()]
     reader = ExampleIndex(vocabulary, texts, [])
 
