@@ -30,6 +30,8 @@ STEM = 5
 EXAMPLES, TERMS = 20_000, 2_000
 #: Examples in a block of the index, and nearest examples that vote.
 BLOCK, NEAREST = 64, 15
+#: Searches that a task remembers; beyond that it forgets them all and starts again.
+REMEMBERED = 20_000
 
 
 def terms(text: str | None) -> dict[str, int]:
@@ -67,8 +69,10 @@ class ExampleIndex:
                 ids.append(i % BLOCK)
                 ws.append(w)
         self.postings = {k: (np.array(i), np.array(w)) for k, (i, w) in self.postings.items()}
+        self.searched: dict[bytes, list[tuple[float, int]]] = {}
         raw = np.array([self.vote(at, w, doc)[0] for doc, _, at, w in vectors])
         self.calibration = Calibration(raw, np.array([v[1] for v in vectors], dtype=np.float64))
+        self.searched.clear()
 
     def counts(self, text: str | None) -> dict[str, int]:
         """How often the vocabulary's terms occur in a text."""
@@ -83,21 +87,29 @@ class ExampleIndex:
         return at, weights / max(float(np.linalg.norm(weights)), 1e-12)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, without: int | None = None) -> list[tuple[float, int]]:
-        """The most similar examples as ``(similarity, position)``, highest first."""
+        """The most similar examples as ``(similarity, position)``, highest first; equal vectors are searched once."""
+        key = at.tobytes() + weights.tobytes()
+        if key not in self.searched:
+            if len(self.searched) >= REMEMBERED:
+                self.searched.clear()
+            self.searched[key] = self._search(at, weights, NEAREST + 1)  # one more, as one may be left out
+        return [x for x in self.searched[key] if without is None or self.docs[x[1]] != without][:NEAREST]
+
+    def _search(self, at: np.ndarray, weights: np.ndarray, count: int) -> list[tuple[float, int]]:
         bounds = weights @ self.most[at] if len(self.docs) else np.empty(0)
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable").tolist():
+            least = best[-1][0] + 1e-12 if len(best) == count else 0.0
             # Of equally near examples those found first count, so blocks that can only tie are skipped.
-            if bounds[block] <= 0 or len(best) == NEAREST and bounds[block] <= best[-1][0] + 1e-12:
+            if bounds[block] <= least:
                 break
             scores = np.zeros(BLOCK)
             for t, w in zip(at.tolist(), weights.tolist(), strict=True):
                 if (t, block) in self.postings:
                     ids, there = self.postings[t, block]
                     scores[ids] += w * there
-            found = [(float(scores[i]), block * BLOCK + i) for i in np.flatnonzero(scores).tolist()]
-            found = [x for x in found if without is None or self.docs[x[1]] != without]
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:NEAREST]
+            found = [(float(scores[i]), block * BLOCK + i) for i in np.flatnonzero(scores > least).tolist()]
+            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:count] if found else best
         return best
 
     def vote(self, at: np.ndarray, weights: np.ndarray, without: int | None = None) -> tuple[float, list[tuple[float, int]]]:
