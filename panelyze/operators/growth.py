@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelyze.functions import is_finite, percent_change
+from panelyze.functions import is_finite, nan_to_null, percent_change
 from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, sql_usable_rows, usable_rows, with_polarity, signed_value
 from panelyze.operators.ranking import exact_rank
 from panelyze.schema import GROWTH_COLUMNS, LABEL_COLUMNS, SERIES_KEYS
@@ -41,7 +41,11 @@ def growth_steps(panel: DataFrame) -> DataFrame:
     ``prev_value``, ``prev_period`` and ``growth_rate_pct``; rows with undefined
     growth are already dropped.
     """
-    rows = usable_rows(panel).select(*LABEL_COLUMNS, "time_period", "obs_value")
+    return _steps(usable_rows(panel))
+
+
+def _steps(rows: DataFrame) -> DataFrame:
+    rows = rows.select(*LABEL_COLUMNS, "time_period", "obs_value")
     w = Window.partitionBy(*SERIES_KEYS).orderBy(*series_order())
     stepped = rows.select(
         "*",
@@ -62,6 +66,16 @@ def period_growth(panel: DataFrame) -> DataFrame:
     return growth_steps(panel).select(*GROWTH_COLUMNS)
 
 
+def quarterly_growth(panel: DataFrame) -> DataFrame:
+    """Percent change of every quarterly observation (periods like ``2020-Q1``) from the previous quarter reported.
+
+    The same columns and rules as :func:`period_growth`, with ``time_period`` as text; annual rows are left out.
+    """
+    quarter = F.regexp_extract("time_period", r"^\s*([0-9]{4}-Q[1-4])\s*\z", 1)
+    rows = panel.where(quarter != "").withColumn("time_period", quarter).withColumn("obs_value", nan_to_null("obs_value"))
+    return _steps(rows).select(*GROWTH_COLUMNS)
+
+
 def growth_gap_steps(panel: DataFrame) -> DataFrame:
     """Growth rows whose previous observation lies more than one year back.
 
@@ -188,6 +202,20 @@ def sql_growth_rank(source: str, lower_sql: str) -> str:
 
 PERIOD_GROWTH_SQL = sql_period_growth("observations")
 
+QUARTERLY_GROWTH_SQL = r"""
+WITH q AS (
+  SELECT ref_area, ref_area_name, indicator_id, indicator_name,
+         regexp_extract(time_period, '[0-9]{4}-Q[1-4]') AS time_period,
+         CASE WHEN NOT isnan(obs_value) THEN obs_value END AS v
+  FROM observations WHERE regexp_full_match(time_period, '\s*[0-9]{4}-Q[1-4]\s*')
+),
+steps AS (
+  SELECT *, lag(v) OVER (PARTITION BY ref_area, indicator_id
+                         ORDER BY time_period, v NULLS FIRST, ref_area_name NULLS FIRST, indicator_name NULLS FIRST) AS p
+  FROM q
+)
+SELECT *, (v - p) / p * 100 AS g FROM steps WHERE g IS NOT NULL AND NOT isnan(g)"""
+
 GROWTH_GAP_STEPS_SQL = f"""
 SELECT ref_area, indicator_id, time_period, prev_period,
        time_period - prev_period - 1 AS gap_years, growth_rate_pct

@@ -7,15 +7,19 @@ the session's shared work folder and return what they wrote.
 
 Tables used: ``observations`` (the landed panel), ``indicators`` (catalogue with
 polarity), ``areas``, ``scenarios``, ``api_responses`` (recorded REST answers),
+``fetch_jobs`` and ``service_answers`` (runs against a recorded service),
 and ``orders``, ``customer``, ``nation`` (an order book turned into panels).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelyze.operators import conform as conform_ops
 from panelyze.operators import growth as growth_ops
+from panelyze.operators import history
 from panelyze.operators import quality as quality_ops
 from panelyze.operators import ranking as ranking_ops
 from panelyze.operators import shock as shock_ops
@@ -26,6 +30,7 @@ from panelyze.schema import GROWTH_SCHEMA, IMPACT_SCHEMA
 from panelyze.sinks import export
 from panelyze.sinks.keyed_table import KeyedPanelTable
 from panelyze.sources import orders as order_src
+from panelyze.sources import replay
 from panelyze.sources import responses as rest
 
 
@@ -192,6 +197,40 @@ def latest_versions_of_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_versions(_obs(spark, base_dir))
 
 
+# --- the panel over time ---------------------------------------------------------------
+
+
+def quarterly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth of every quarterly observation over the previous one of its series."""
+    return growth_ops.quarterly_growth(_obs(spark, base_dir))
+
+
+def panel_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a stored value, with its size and load time."""
+    return history.panel_revisions(_obs(spark, base_dir))
+
+
+def growth_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years in which a series grew or fell far outside its usual range."""
+    return history.growth_anomalies(_obs(spark, base_dir))
+
+
+def indicator_comovement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of the yearly growth of every two indicators."""
+    return history.indicator_comovement(_obs(spark, base_dir))
+
+
+def balanced_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete yearly series, with gaps filled on a straight line."""
+    return history.balanced_panel(_obs(spark, base_dir))
+
+
+def ranking_edition_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was added, revised or moved in the rankings since the start of 2026."""
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    return history.ranking_edition_changes(_obs(spark, base_dir), _catalogue(spark, base_dir), start)
+
+
 # --- recorded REST answers -------------------------------------------------------------
 
 
@@ -238,6 +277,17 @@ def api_rejected_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return rest.rejected_runs(rest.fetch_outcome(_responses(spark, base_dir)))
 
 
+def live_rest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every attempt that the fetch jobs make against the recorded service, with its raw answer."""
+    made = replay.replayed_attempts(table(spark, base_dir, "fetch_jobs"), table(spark, base_dir, "service_answers"))
+    return made.select("job_id", "position", "indicator_id", "attempt", "request_url", "http_status", "body")
+
+
+def strict_live_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first fault of every fetch job, or the number of records that it loads."""
+    return replay.strict_outcomes(table(spark, base_dir, "fetch_jobs"), table(spark, base_dir, "service_answers"))
+
+
 # --- exports and reports ---------------------------------------------------------------
 
 

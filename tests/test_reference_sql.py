@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_rows, duckdb_for, spark_rows
-from panelyze.operators import conform, growth, quality, ranking, shock, upsert
+from panelyze.operators import conform, growth, history, quality, ranking, shock, upsert
 from panelyze.plans import jobs, reference_sql
 from panelyze.sources import orders
 
@@ -43,6 +43,12 @@ CASES = {
     "area_name_drift": (jobs.area_name_drift, quality.AREA_NAME_DRIFT_SQL),
     "panel_coverage": (jobs.panel_coverage, quality.PANEL_COVERAGE_SQL),
     "growth_summary": (jobs.growth_summary, growth.GROWTH_SUMMARY_SQL),
+    "quarterly_growth": (jobs.quarterly_growth, growth.QUARTERLY_GROWTH_SQL),
+    "panel_revisions": (jobs.panel_revisions, history.PANEL_REVISIONS_SQL),
+    "growth_anomalies": (jobs.growth_anomalies, history.GROWTH_ANOMALIES_SQL),
+    "indicator_comovement": (jobs.indicator_comovement, history.INDICATOR_COMOVEMENT_SQL),
+    "balanced_panel": (jobs.balanced_panel, history.BALANCED_PANEL_SQL),
+    "ranking_edition_changes": (jobs.ranking_edition_changes, history.RANKING_EDITION_CHANGES_SQL),
     "latest_observation": (jobs.latest_observation, quality.LATEST_OBSERVATION_SQL),
 }
 
