@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelyze.llm.decontaminate import lower_ascii
 from panelyze.llm.hashing import WordHashes, mixed
-from panelyze.llm.tables import text_key
+from panelyze.llm.tables import land, text_key
 
 #: A word with the white space after it up to the last line break there, if there is one.
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]*\n)?")
@@ -109,8 +109,11 @@ def drop_repeated_passages(docs: DataFrame, *, sentences: int = 2, least_words:
     found = source.where(F.col("doc_id").isNotNull()).mapInArrow(
         runs, f"doc_id {id_type}, text_key long, first int, end int, run long"
     )
+    found = land(found, "sentence-runs")  # read twice below
     place = F.struct("doc_id", "text_key", "first")
     earliest = found.groupBy("run").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # As a table of its own, it leaves adaptive execution free to split the join at a passage that very many documents share.
+    earliest = land(earliest, "repeated-runs")
     repeated = (
         found.join(earliest, "run")
         .where(place != F.col("earliest"))
