@@ -14,6 +14,9 @@ from panelyze.plans.workspace import new_run_dir
 #: Columns of a table of documents, in order.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+#: Spark's setting that removes shuffle files when a query ends, not when the driver next collects garbage.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``."""
@@ -26,9 +29,16 @@ def land(df: DataFrame, job: str) -> DataFrame:
     Later steps then start from files that every executor can read, so a lost
     executor never forces the steps before to run again.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    # What the write shuffled is of no use once the table stands.
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ascii_lower(text: Column) -> Column:
