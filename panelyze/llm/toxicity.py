@@ -30,6 +30,8 @@ STEM = 5
 EXAMPLES, TERMS = 20_000, 2_000
 #: Examples in a block of the index, and nearest examples that vote.
 BLOCK, NEAREST = 64, 15
+#: Blocks that are searched first.
+FIRST_BLOCKS = 4
 #: Searches that a task remembers; beyond that it forgets them all and starts again.
 REMEMBERED = 20_000
 
@@ -60,15 +62,15 @@ class ExampleIndex:
         self.prior = (sum(none) + 0.5) / (len(none) + 1)
         blocks = -(-len(some) // BLOCK)
         self.most = np.zeros((len(vocabulary), blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
         for i, (_, _, at, weights) in enumerate(some):
-            block = i // BLOCK
-            self.most[at, block] = np.maximum(self.most[at, block], weights)
-            for t, w in zip(at.tolist(), weights.tolist(), strict=True):
-                ids, ws = self.postings.setdefault((t, block), ([], []))
-                ids.append(i % BLOCK)
-                ws.append(w)
-        self.postings = {k: (np.array(i), np.array(w)) for k, (i, w) in self.postings.items()}
+            self.most[at, i // BLOCK] = np.maximum(self.most[at, i // BLOCK], weights)
+        # Per term, the examples that have it and its weight in them.
+        term = np.concatenate([np.empty(0, dtype=np.int64), *(v[2] for v in some)])
+        order = np.argsort(term, kind="stable")
+        example = np.repeat(np.arange(len(some)), [len(v[2]) for v in some])[order]
+        weight = np.concatenate([np.empty(0), *(v[3] for v in some)])[order]
+        ends = np.cumsum(np.bincount(term, minlength=len(vocabulary)))[:-1]
+        self.postings = list(zip(np.split(example, ends), np.split(weight, ends), strict=True))
         self.searched: dict[bytes, list[tuple[float, int]]] = {}
         raw = np.array([self.vote(at, w, doc)[0] for doc, _, at, w in vectors])
         self.calibration = Calibration(raw, np.array([v[1] for v in vectors], dtype=np.float64))
@@ -96,20 +98,29 @@ class ExampleIndex:
         return [x for x in self.searched[key] if without is None or self.docs[x[1]] != without][:NEAREST]
 
     def _search(self, at: np.ndarray, weights: np.ndarray, count: int) -> list[tuple[float, int]]:
-        bounds = weights @ self.most[at] if len(self.docs) else np.empty(0)
+        if not len(self.docs):
+            return []
+        bounds = weights @ self.most[at]
+        order = np.argsort(-bounds, kind="stable")
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
+        # The most promising blocks set a limit, and the others above it are searched together.
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
             least = best[-1][0] + 1e-12 if len(best) == count else 0.0
             # Of equally near examples those found first count, so blocks that can only tie are skipped.
-            if bounds[block] <= least:
+            blocks = blocks[bounds[blocks] > least]
+            if not len(blocks):
                 break
-            scores = np.zeros(BLOCK)
+            searched = np.zeros(len(bounds), dtype=bool)
+            searched[blocks] = True
+            scores = np.zeros(len(self.docs))
             for t, w in zip(at.tolist(), weights.tolist(), strict=True):
-                if (t, block) in self.postings:
-                    ids, there = self.postings[t, block]
-                    scores[ids] += w * there
-            found = [(float(scores[i]), block * BLOCK + i) for i in np.flatnonzero(scores > least).tolist()]
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:count] if found else best
+                ids, there = self.postings[t]
+                inside = searched[ids // BLOCK]
+                scores[ids[inside]] += w * there[inside]
+            near = np.flatnonzero(scores > least)
+            near = near[np.argsort(-scores[near], kind="stable")[:count]]
+            found = zip(scores[near].tolist(), near.tolist(), strict=True)
+            best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:count]
         return best
 
     def vote(self, at: np.ndarray, weights: np.ndarray, without: int | None = None) -> tuple[float, list[tuple[float, int]]]:

@@ -264,6 +264,32 @@ def test_katz_model_matches_a_plain_one(docs, texts):
     assert katz.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_nearest_examples_are_exact():
+    rng = np.random.default_rng(5)
+    vocabulary = [(f"t{i}", int(n)) for i, n in enumerate(rng.integers(5, 500, 60))]
+
+    def counts():
+        chosen = np.minimum(rng.geometric(0.08, rng.integers(0, 9)), 60) - 1
+        return {f"t{i}": int(rng.integers(1, 4)) for i in chosen.tolist()}
+
+    examples = [(i, i % 2, counts()) for i in range(900)]
+    examples += [(900 + i, 1, {"t1": 1, "t2": 2}) for i in range(300)]  # a large group of equal ones
+    index = toxicity.ExampleIndex(vocabulary, 1200, examples)
+    dense = np.zeros((len(examples), 60))
+    for i, (_, _, found) in enumerate(examples):
+        at, weights = index.vector(found)
+        dense[i, at] = weights
+    for found in [{"t1": 1}, {"t1": 1, "t2": 2}, {"t59": 1}, *(counts() for _ in range(60))]:
+        at, weights = index.vector(found)
+        if not len(at):
+            continue
+        similar = dense[:, at] @ weights
+        nearest = index.nearest(at, weights)
+        expected = np.sort(similar[similar > 0])[::-1][: toxicity.NEAREST]
+        assert np.allclose([s for s, _ in nearest], expected)
+        assert np.allclose([similar[index.docs[i]] for _, i in nearest], expected)
+
+
 def test_calibration_rises_and_handles_ties():
     fit = labelled.Calibration(np.array([1.0, 1.0, 2.0, 3.0, 4.0]), np.array([0.0, 1.0, 0.0, 1.0, 1.0]))
     out = fit(np.linspace(0, 5, 50))
