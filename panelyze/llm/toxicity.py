@@ -72,9 +72,7 @@ class ExampleIndex:
         ends = np.cumsum(np.bincount(term, minlength=len(vocabulary)))[:-1]
         self.postings = list(zip(np.split(example, ends), np.split(weight, ends), strict=True))
         self.searched: dict[bytes, list[tuple[float, int]]] = {}
-        raw = np.array([self.vote(at, w, doc)[0] for doc, _, at, w in vectors])
-        self.calibration = Calibration(raw, np.array([v[1] for v in vectors], dtype=np.float64))
-        self.searched.clear()
+        self.calibration = Calibration(np.empty(0), np.empty(0))
 
     def counts(self, text: str | None) -> dict[str, int]:
         """How often the vocabulary's terms occur in a text."""
@@ -102,6 +100,9 @@ class ExampleIndex:
             return []
         bounds = weights @ self.most[at]
         order = np.argsort(-bounds, kind="stable")
+        postings = [self.postings[t] for t in at.tolist()]
+        ids = np.concatenate([there for there, _ in postings])
+        products = np.concatenate([w * there for w, (_, there) in zip(weights.tolist(), postings, strict=True)])
         best: list[tuple[float, int]] = []
         # The most promising blocks set a limit, and the others above it are searched together.
         for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
@@ -112,11 +113,8 @@ class ExampleIndex:
                 break
             searched = np.zeros(len(bounds), dtype=bool)
             searched[blocks] = True
-            scores = np.zeros(len(self.docs))
-            for t, w in zip(at.tolist(), weights.tolist(), strict=True):
-                ids, there = self.postings[t]
-                inside = searched[ids // BLOCK]
-                scores[ids[inside]] += w * there[inside]
+            inside = searched[ids // BLOCK]
+            scores = np.bincount(ids[inside], products[inside], len(self.docs))
             near = np.flatnonzero(scores > least)
             near = near[np.argsort(-scores[near], kind="stable")[:count]]
             found = zip(scores[near].tolist(), near.tolist(), strict=True)
@@ -178,7 +176,19 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
             )
 
     rows = sample.mapInArrow(vectors, "doc_id long, label int, counts map<string,long>").collect()
-    return ExampleIndex(vocabulary, texts, [(r["doc_id"], r["label"], r["counts"]) for r in sorted(rows, key=lambda r: r["doc_id"])])
+    index = ExampleIndex(vocabulary, texts, [(r["doc_id"], r["label"], r["counts"]) for r in sorted(rows, key=lambda r: r["doc_id"])])
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = shared.value
+        for batch in batches:
+            pairs = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+            raw = [found.vote(*found.vector(found.counts(text.as_py())), without=doc_id)[0] for doc_id, text in pairs]
+            yield pa.RecordBatch.from_arrays([pa.array(raw, pa.float64()), batch.column(2)], names=["raw", "label"])
+
+    voted = sample.mapInArrow(votes, "raw double, label int").collect()
+    index.calibration = Calibration(np.array([r["raw"] for r in voted]), np.array([r["label"] for r in voted], dtype=np.float64))
+    return index
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
