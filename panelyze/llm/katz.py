@@ -108,15 +108,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     texts = dealt.agg(F.coalesce(F.sum("training"), F.lit(0))).first()[0]
     alone = (F.coalesce("c", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
 
-    seen = pairs.where("n > 0").groupBy("before", "word").agg(F.sum("n").alias("n"))
+    seen = pairs.where("n > 0").groupBy("before", "word").agg(F.sum("n").alias("n")).where("n > 1")
     seen = land(seen, "pair-counts")
-    kept = good_turing({r["n"]: r["pairs"] for r in seen.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count(F.lit(1)).alias("pairs")).collect()})
+    # Every token ends one pair, so those that repeated pairs do not account for are in single ones.
+    singles = total - seen.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    few = seen.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count(F.lit(1)).alias("pairs")).collect()
+    kept = good_turing({1: singles} | {r["n"]: r["pairs"] for r in few})
     share = F.when(F.col("n") <= RELIABLE, F.element_at(F.array(*[F.lit(k) for k in kept]), (F.least("n", F.lit(RELIABLE)) + 1).cast("int"))).otherwise(1.0)
     starts = docs.sparkSession.createDataFrame([(START, texts)], "before long, followed long")
     followed = counted.select(F.col("word").alias("before"), F.col("c").alias("followed")).unionAll(starts)
     known = (
-        seen.where("n > 1")
-        .join(counted, "word")
+        seen.join(counted, "word")
         .join(followed, "before")
         .select("before", "word", (share * F.col("n") / F.col("followed")).alias("p"), alone.alias("p_alone"))
     )
