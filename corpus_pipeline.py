@@ -37,8 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = near_dedup.near_duplicates(docs)
+    """Keep the document with the smallest id of each group linked by a similarity of 80 percent or more."""
+    found = near_dedup.near_duplicates(docs, percent=80)
     repeats = found.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 

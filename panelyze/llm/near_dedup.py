@@ -13,6 +13,7 @@ connected are not compared again: results are groups, not pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,7 @@ from panelyze.llm.decontaminate import lower_ascii
 from panelyze.llm.hashing import WORD, WordHashes, run_hashes, shingle_set
 from panelyze.llm.tables import IdFilter, land
 
-#: Retained hashes of a sketch from which list keys are made, and consecutive values in a key.
-#: Two documents of similarity 0.85 then miss a common key about once in a million.
+#: Retained hashes of a sketch from which list keys are made, at least, and consecutive values in a key.
 KEYED, RUN = 32, 3
 #: Retained hashes that estimate a similarity.
 SKETCH = 64
@@ -41,7 +41,18 @@ def _signed(h: np.ndarray) -> np.ndarray:
     return h.view(np.int64)
 
 
-def _sets(docs: DataFrame, shingle: int, detail: str) -> DataFrame:
+def keyed_hashes(percent: int) -> int:
+    """How many hashes must make keys for documents this similar to miss a common key at most once in a million."""
+    share = max(percent, 1) / 100
+    # The chances that the values so far have no common run and end with 0, 1 or 2 common ones.
+    ends, union = [1.0] + [0.0] * (RUN - 1), 0
+    while sum(ends) > 1e-6:
+        ends = [sum(ends) * (1 - share), *(x * share for x in ends[:-1])]
+        union += 1
+    return max(KEYED, math.ceil(union * (1 + share) / 2))
+
+
+def _sets(docs: DataFrame, shingle: int, detail: str, keyed: int = KEYED) -> DataFrame:
     """Per row of ``docs``: the size and digest of its set with its list keys, or with the packed set."""
     schema = "doc_id long, n_shingles long, c1 long, c2 long, " + ("keys array<long>" if detail == "keys" else "shingles binary")
 
@@ -54,7 +65,7 @@ def _sets(docs: DataFrame, shingle: int, detail: str) -> DataFrame:
                 n.append(len(s))
                 c1.append(int(_signed(np.bitwise_xor.reduce(s, keepdims=True))[0]) if len(s) else 0)
                 c2.append(int(_signed(np.add.reduce(s * (s | np.uint64(1)), keepdims=True))[0]) if len(s) else 0)
-                low = s[:KEYED]
+                low = s[:keyed]
                 more.append(_signed(np.unique(run_hashes(low, min(RUN, len(low))))) if detail == "keys" and len(s) else s.tobytes() if detail != "keys" else [])
             more = pa.array(more, pa.list_(pa.int64()) if detail == "keys" else pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -137,7 +148,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 85) ->
     repeat an id are one document in every group they belong to. Rows without an id are
     returned with a null group. An empty table gives an empty result; other columns are not read.
     """
-    all_docs = land(_sets(docs, shingle, "keys"), "shingle-sketches")
+    all_docs = land(_sets(docs, shingle, "keys", keyed_hashes(percent)), "shingle-sketches")
     same = ["n_shingles", "c1", "c2"]
     known = all_docs.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("first"))

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelyze.llm import bpe, decontaminate, katz, labelled, line_dedup, near_dedup, quality, sharding, span_dedup, toxicity, vector_search
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "É", "Sa") for b in ("ra", "to", "ß", "n", "vi", "lem")]
@@ -168,6 +169,13 @@ def test_long_lists_are_compared_in_blocks(docs, monkeypatch):
     assert Counter(map(tuple, near_dedup.near_duplicates(docs).collect())) == whole
 
 
+def test_pipeline_drops_near_duplicates_from_80_percent(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]  # 176 of 216 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "something else")], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_repeated_passages_go_after_their_first_place(docs, texts):
     seen, want = set(), {}
     for i, text in sorted((x for x in texts if x[0] is not None and x[0] != 306), key=lambda x: x[0]):
