@@ -1,8 +1,12 @@
 """Remove passages of several sentences that were seen before.
 
-Every run of consecutive sentences that starts at a sentence and is just long enough is
-hashed, and runs are joined over all documents. Sentences inside a run that occurred
-earlier, in a document with a smaller id or further up in the same one, are removed.
+The shortest run of consecutive sentences from each sentence that is long enough is hashed,
+and so is the shortest one that ends at each sentence: every longer run is made up of these.
+Runs are joined over all documents. Sentences inside a run that occurred earlier, in a
+document with a smaller id or further up in the same one, are removed.
+
+A run that ends at a sentence begins with the shortest run from its first sentence, so it
+is compared only where that one repeats.
 """
 
 from __future__ import annotations
@@ -50,20 +54,31 @@ def sentence_characters(text: str, ends: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], starts[ends]])
 
 
-def sentence_runs(hashes: np.ndarray, ends: np.ndarray, sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, end and hash of the shortest run from each sentence with enough sentences and words."""
+def sentence_runs(hashes: np.ndarray, ends: np.ndarray, sentences: int, least_words: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """First sentence, end and hash of the shortest runs with enough sentences and words.
+
+    The first three are the runs from each sentence, and the others those that end at each
+    sentence and are not among the first. Both are in order of their first sentence.
+    """
     starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
     first = np.arange(len(ends))
     last = np.maximum(np.searchsorted(ends, starts + least_words), first + sentences - 1)
     first, last = first[last < len(ends)], last[last < len(ends)]
+    end = np.arange(len(ends))
+    begin = np.minimum(np.searchsorted(starts, ends - least_words, side="right") - 1, end - sentences + 1)
+    begin, end = begin[begin >= 0], end[begin >= 0]
+    begin, end = begin[last[begin] < end], end[last[begin] < end]
     # A prefix sum of position-weighted word hashes gives the hash of any run in two steps.
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), _ODD)]))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes) * powers[: len(hashes)])])
         inverse = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), np.uint64(pow(int(_ODD), -1, 1 << 64)))]))
-        runs = (sums[ends[last]] - sums[starts[first]]) * inverse[starts[first]]
-        length = (ends[last] - starts[first]).astype(np.uint64)
-        return first, last + 1, mixed(runs + length)
+
+        def hashed(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            runs = (sums[ends[last]] - sums[starts[first]]) * inverse[starts[first]]
+            return first, last + 1, mixed(runs + (ends[last] - starts[first]).astype(np.uint64))
+
+        return [hashed(first, last), hashed(begin, end)]
 
 
 def drop_repeated_passages(docs: DataFrame, *, sentences: int = 2, least_words: int = 20) -> DataFrame:
@@ -83,18 +98,25 @@ def drop_repeated_passages(docs: DataFrame, *, sentences: int = 2, least_words:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            rows, firsts, ends, values = [], [], [], []
+            rows, firsts, ends, values, more, more_ends, more_values = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column(2)):
                 words, word_ends = sentence_ends(lower_ascii(text.as_py() or ""))
                 if len(word_ends):
-                    first, end, run = sentence_runs(hashes.of(words), word_ends, sentences, least_words)
+                    (first, end, run), (begin, later_end, later_run) = sentence_runs(hashes.of(words), word_ends, sentences, least_words)
                     rows.append(np.full(len(first), row))
                     firsts.append(first)
                     ends.append(end)
                     values.append(run)
+                    more.append(np.bincount(begin, minlength=len(first)))
+                    more_ends.append(later_end)
+                    more_values.append(later_run)
             if not rows:
                 continue
             at = pa.array(np.concatenate(rows))
+            offsets = pa.array(np.concatenate([[0], *more]).cumsum().astype(np.int32))
+            longer = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(more_ends).astype(np.int32)), pa.array(np.concatenate(more_values).view(np.int64))], names=["end", "run"]
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(at),
@@ -102,21 +124,31 @@ def drop_repeated_passages(docs: DataFrame, *, sentences: int = 2, least_words:
                     pa.array(np.concatenate(firsts).astype(np.int32)),
                     pa.array(np.concatenate(ends).astype(np.int32)),
                     pa.array(np.concatenate(values).view(np.int64)),
+                    pa.ListArray.from_arrays(offsets, longer),
                 ],
-                names=["doc_id", "text_key", "first", "end", "run"],
+                names=["doc_id", "text_key", "first", "end", "run", "longer"],
             )
 
     found = source.where(F.col("doc_id").isNotNull()).mapInArrow(
-        runs, f"doc_id {id_type}, text_key long, first int, end int, run long"
+        runs, f"doc_id {id_type}, text_key long, first int, end int, run long, longer array<struct<end:int,run:long>>"
     )
-    found = land(found, "sentence-runs")  # read twice below
     place = F.struct("doc_id", "text_key", "first")
-    earliest = found.groupBy("run").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    # As a table of its own, it leaves adaptive execution free to split the join at a passage that very many documents share.
-    earliest = land(earliest, "repeated-runs")
+
+    def repeats(found: DataFrame, name: str) -> DataFrame:
+        """The runs that occur more than once, and whether each is ``again`` one that occurred before."""
+        earliest = found.groupBy("run").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        # As a table of its own, it leaves adaptive execution free to split the join at a passage that very many documents share.
+        earliest = land(earliest, name)
+        return found.join(earliest, "run").withColumn("again", place != F.col("earliest")).drop("run", "earliest")
+
+    found = land(found, "sentence-runs")  # read twice, as are the two below
+    known = land(repeats(found, "repeated-runs"), "repeated-places")
+    longer = known.select("doc_id", "text_key", "first", F.explode("longer").alias("longer")).select("doc_id", "text_key", "first", "longer.*")
+    longer = repeats(land(longer, "longer-runs"), "repeated-longer-runs")
     repeated = (
-        found.join(earliest, "run")
-        .where(place != F.col("earliest"))
+        known.drop("longer")
+        .unionByName(longer)
+        .where("again")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("first", "end")).alias("runs"))
     )

@@ -182,11 +182,14 @@ def test_repeated_passages_go_after_their_first_place(docs, texts):
         w, ends = span_dedup.sentence_ends(lower(text))
         starts, gone = [0, *ends[:-1]], set()
         for a in range(len(ends)):
-            b = next((b for b in range(a + 1, len(ends)) if ends[b] - starts[a] >= 20), None)
-            if b is not None:
-                run = tuple(w[starts[a] : ends[b]])
-                gone |= set(range(a, b + 1)) if run in seen else set()
-                seen.add(run)
+            # Every run of 20 to 60 words: longer ones that repeat are made up of these.
+            for b in range(a + 1, len(ends)):
+                if ends[b] - starts[a] > 60:
+                    break
+                if ends[b] - starts[a] >= 20:
+                    run = tuple(w[starts[a] : ends[b]])
+                    gone |= set(range(a, b + 1)) if run in seen else set()
+                    seen.add(run)
         want[i] = (len(ends), len(gone))
     got = span_dedup.drop_repeated_passages(docs.where("doc_id is null or doc_id != 306")).collect()
     assert {r["doc_id"]: (r["n_sentences"], r["n_removed"]) for r in got if r["doc_id"] is not None} == want
