@@ -1,31 +1,31 @@
-"""Score texts with a Katz backoff model of word pairs.
+"""Score texts with a Katz backoff model of three words.
 
-Pairs that occur at least twice are counted, and their counts discounted by Good-Turing. What
-the discounts free goes to the words that did not follow: the backoff weight of a word makes its
-distribution sum to one exactly. Counts and weights are tables partitioned by word hashes. A
-token is scored by its pair if the table has it, and else by its backoff weight and the
-smaller model.
+Every run of two or three words that occurs in training texts is counted, and counts are
+discounted by Good-Turing. What the discounts free goes to the words that did not follow: a
+token is scored by its last three words if they were seen, else by the backoff weight of the two
+before it and the model of pairs, and that one backs off to single words in the same way. The
+backoff weights make every distribution sum to one exactly.
 
-Documents are dealt to blocks. A block asks the tables once for each of its distinct words and
-pairs, so a frequent word costs a row for each block, not for each occurrence.
+Documents are dealt to blocks. A block asks once for each of its distinct runs of words: their
+hashes are sorted, cut by range into parts and packed, and every part answers in the order it was
+asked. So a frequent run costs one value for each block, and no task holds all that follows it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.llm.decontaminate import lower_ascii
-from panelyze.llm.hashing import WORD, WordHashes
+from panelyze.llm.hashing import WORD, WordHashes, run_hashes
 from panelyze.llm.tables import land
 
 #: Documents in a block.
 BLOCK_ROWS = 2_000
+#: Parts of the hash range, as a power of two, at least; with more blocks than parts there are more.
+PART_BITS = 8
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 
@@ -33,49 +33,116 @@ RELIABLE = 5
 START, END = 1, 2
 
 
-def token_hashes(hashes: WordHashes, text: str | None) -> np.ndarray:
-    """The words of a text and its end, as signed 64-bit hashes."""
-    words = WORD.findall(lower_ascii(text)) if text else []
-    return np.append(hashes.of(words).view(np.int64), END)
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second ones, and so on: this compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: pd.Series, kind: type) -> np.ndarray:
+    parts = [np.frombuffer(p, np.uint8).reshape(8, -1).T for p in packed]
+    return np.concatenate([np.empty((0, 8), np.uint8), *parts]).view(kind).ravel()
 
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    return np.concatenate([[START], tokens[:-1]])
+def _keys(runs: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of runs of words that tell their length in the last two bits."""
+    return (runs & ~np.uint64(3)) | np.uint64(length)
 
 
-def _distinct(first: np.ndarray, second: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs and the sum of their weights."""
-    order = np.lexsort((second, first))
-    first, second, weights = first[order], second[order], weights[order]
-    new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
-    return first[new], second[new], np.add.reduceat(weights, new)
+_START_KEY = _keys(run_hashes(np.array([START], dtype=np.uint64), 1), 1)[0]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``block, before, word, n`` for the distinct pairs of each block in a batch; ``n`` counts training texts."""
-    hashes = WordHashes()
-    for batch in batches:
-        blocks = np.array(batch.column(0).to_pylist(), dtype=np.int64)
-        training = np.array(batch.column(1).to_pylist(), dtype=np.int64)
-        for block in np.unique(blocks):
-            rows = np.flatnonzero(blocks == block)
-            texts = [token_hashes(hashes, batch.column(2)[i].as_py()) for i in rows.tolist()]
-            counted = np.concatenate([np.full(len(t), training[i]) for t, i in zip(texts, rows, strict=True)])
-            before, word, n = _distinct(np.concatenate([_before(t) for t in texts]), np.concatenate(texts), counted)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), block)), pa.array(before), pa.array(word), pa.array(n)], names=["block", "before", "word", "n"]
-            )
+class _Block:
+    """The distinct runs of one to three words of some texts, and where each token has them.
+
+    ``word``, ``pair`` and ``triple`` are places in ``keys`` of the runs that end at each token;
+    ``before`` and ``pair_before`` those of the one and the two words before it. The first
+    token of a text has no triple: there, both places of three and two words before are -1.
+    """
+
+    def __init__(self, texts: pd.Series):
+        hashes = WordHashes()
+        tokens = [np.concatenate([[START], hashes.of(WORD.findall(lower_ascii(t)) if t else []), [END]]).astype(np.uint64) for t in texts]
+        self.lengths = np.array([len(t) - 1 for t in tokens])
+        every = np.concatenate(tokens)
+        starts = np.concatenate([[0], np.cumsum(self.lengths + 1)[:-1]])
+        inside = np.ones(len(every), dtype=bool)
+        inside[starts] = False
+        at = np.flatnonzero(inside)
+        later = inside[at - 1]  # tokens after the first of a text
+        runs = [_keys(run_hashes(every, 1), 1), _keys(run_hashes(every, 2), 2)[at - 1], _keys(run_hashes(every, 3), 3)[at[later] - 2]]
+        self.keys, places = np.unique(np.concatenate(runs), return_inverse=True)
+        words, self.pair, triples = np.split(places, np.cumsum([len(r) for r in runs[:2]]))
+        self.starts, self.word, self.before = words[starts], words[at], words[at - 1]
+        self.triple, self.pair_before = np.full(len(at), -1), np.full(len(at), -1)
+        self.triple[later] = triples
+        self.pair_before[later] = self.pair[np.flatnonzero(later) - 1]
+
+    def shared_contexts(self, answer: np.ndarray) -> np.ndarray:
+        """Places of the runs that come before a token, occur in training texts and in other blocks too."""
+        found = np.zeros(len(self.keys), dtype=bool)
+        found[self.before] = True
+        found[self.pair_before[self.pair_before >= 0]] = True
+        return np.flatnonzero(found & (answer >> 3 > 0) & (answer & 4 == 0))
+
+
+def _asked(block: int, bits: int, keys: np.ndarray, **values: np.ndarray) -> pd.DataFrame:
+    """A row for each part of the hash range that has some of the ascending ``keys``."""
+    part = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    columns = {n: [_packed(v) for v in np.split(x, cuts[1:])] if len(cuts) else [] for n, x in {"keys": keys, **values}.items()}
+    return pd.DataFrame({"block": np.full(len(cuts), block), "part": part[cuts], **columns})
+
+
+def _groups(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For the keys asked in a part: their order, where each distinct one begins there, its number in that order, the distinct keys, and where rows end."""
+    keys = _unpacked(rows["keys"], np.uint64)
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    return order, np.flatnonzero(new), np.cumsum(new) - 1, ordered[new], np.cumsum([len(k) // 8 for k in rows["keys"]])[:-1]
+
+
+def _count(rows: pd.DataFrame) -> pd.DataFrame:
+    """Answer with the count of each run in all training texts, times 8.
+
+    4 is added if a single block has it, 2 if another text has it, and 1 for one of the blocks that
+    asked: this one adds the run to the sums of its context. ``stats`` has for each length the sum of counts, how many runs occur, and how many 1 to 6 times.
+    """
+    order, begin, group, keys, cuts = _groups(rows)
+    asked = _unpacked(rows["n"], np.int64)[order]
+    total = np.add.reduceat(asked >> 1, begin)
+    answer = np.empty(len(order), dtype=np.int64)
+    answer[order] = (total * 8 + (np.diff(begin, append=len(order)) == 1) * 4 + np.bitwise_or.reduceat(asked & 1, begin) * 2)[group]
+    answer[order[begin]] += 1
+    stats = []
+    for length in (1, 2, 3):
+        n = total[((keys & np.uint64(3)) == length) & (keys != _START_KEY) & (total > 0)]
+        stats += [int(n.sum()), len(n), *(int((n == r).sum()) for r in range(1, RELIABLE + 2))]
+    found = rows[["block", "part"]].assign(n=[_packed(a) for a in np.split(answer, cuts)])
+    found["stats"] = [stats] + [None] * (len(rows) - 1)
+    return found
+
+
+def _add(rows: pd.DataFrame) -> pd.DataFrame:
+    """Answer with the sums over all blocks for each context."""
+    order, begin, group, _, cuts = _groups(rows)
+    found = rows[["block", "part"]].copy()
+    for name in ("freed", "lower"):
+        answer = np.empty(len(order))
+        answer[order] = np.add.reduceat(_unpacked(rows[name], np.float64)[order], begin)[group]
+        found[name] = [_packed(a) for a in np.split(answer, cuts)]
+    return found
 
 
 def good_turing(counts: dict[int, int]) -> list[float]:
-    """The share that a pair seen r times keeps, for r up to ``RELIABLE``; singles keep nothing.
+    """The share that a run seen r times keeps, for r from 0 to ``RELIABLE``.
 
-    ``counts`` has how many pairs occur r times. Where they are too few for Good-Turing (the
-    discount would leave nothing, or add), a pair keeps (r - 1/2) / r.
+    ``counts`` has how many runs occur r times. Where they are too few for Good-Turing (the
+    discount would leave nothing, or add), a run keeps (r - 1/2) / r.
     """
     singles, top = counts.get(1, 0), (RELIABLE + 1) * counts.get(RELIABLE + 1, 0)
-    kept = [0.0, 0.0]
-    for r in range(2, RELIABLE + 1):
+    kept = [0.0]
+    for r in range(1, RELIABLE + 1):
         n, above, common = counts.get(r, 0), counts.get(r + 1, 0), top / singles if singles else 0.0
         share = ((r + 1) * above / (r * n) - common) / (1 - common) if n and common < 1 else 0.0
         kept.append(share if 0 < share < 1 else (r - 0.5) / r)
@@ -95,73 +162,93 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     rows = docs.count()
     blocks = -(-rows // BLOCK_ROWS) or 1
+    bits = max(PART_BITS, (blocks - 1).bit_length())
     dealt = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).cast("long").alias("training"))
     dealt = land(
         dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block").sortWithinPartitions("block"),
         "text-blocks",
     )
-    pairs = land(dealt.select("block", "training", "text").mapInArrow(_pairs, "block long, before long, word long, n long"), "block-pairs")
-    words = pairs.groupBy("block", "word").agg(F.sum("n").alias("n"))
-    words = land(words, "block-words")
-    counted = land(words.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
-    total, distinct = counted.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    texts = dealt.agg(F.coalesce(F.sum("training"), F.lit(0))).first()[0]
-    alone = (F.coalesce("c", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
-
-    seen = pairs.where("n > 0").groupBy("before", "word").agg(F.sum("n").alias("n")).where("n > 1")
-    seen = land(seen, "pair-counts")
-    # Every token ends one pair, so those that repeated pairs do not account for are in single ones.
-    singles = total - seen.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    few = seen.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count(F.lit(1)).alias("pairs")).collect()
-    kept = good_turing({1: singles} | {r["n"]: r["pairs"] for r in few})
-    share = F.when(F.col("n") <= RELIABLE, F.element_at(F.array(*[F.lit(k) for k in kept]), (F.least("n", F.lit(RELIABLE)) + 1).cast("int"))).otherwise(1.0)
-    starts = docs.sparkSession.createDataFrame([(START, texts)], "before long, followed long")
-    followed = counted.select(F.col("word").alias("before"), F.col("c").alias("followed")).unionAll(starts)
-    known = (
-        seen.join(counted, "word")
-        .join(followed, "before")
-        .select("before", "word", (share * F.col("n") / F.col("followed")).alias("p"), alone.alias("p_alone"))
-    )
-    known = land(known, "pair-probabilities")
-    left = known.groupBy("before").agg(F.sum("p").alias("p"), F.sum("p_alone").alias("p_alone"))
-    # Nothing is left for a word that only ever precedes reliable pairs: give backing off half a count.
-    weights = left.join(followed, "before").select("before", (F.greatest(1 - F.col("p"), 0.5 / F.col("followed")) / (1 - F.col("p_alone"))).alias("weight"), F.greatest(F.lit(1.0), F.col("p") + 0.5 / F.col("followed")).alias("over"))
-    known = known.join(weights, "before").select("before", "word", F.log10(F.col("p") / F.col("over")).alias("value"))
-    weights = weights.select(F.col("before").alias("word"), F.log10(F.col("weight") / F.col("over")).alias("backoff"))
-
-    no = F.lit(None)
-    of_words = words.select("block", "word").join(counted, "word", "left").join(weights, "word", "left").select(
-        "block", F.lit(0).cast("long").alias("before"), "word", F.log10(alone).alias("value"), F.coalesce("backoff", F.lit(0.0)).alias("backoff"), F.col("c").isNotNull().alias("known")
-    )
-    of_start = dealt.select("block").distinct().join(weights.where(F.col("word") == START), how="left", on=F.lit(True)).select(
-        "block", F.lit(0).cast("long").alias("before"), F.lit(START).cast("long").alias("word"), F.lit(0.0).alias("value"), F.coalesce("backoff", F.lit(0.0)).alias("backoff"), F.lit(False).alias("known")
+    texts = dealt.select("block", "text").groupBy("block")
+
+    def ask(part: pd.DataFrame) -> pd.DataFrame:
+        found = _Block(part["text"])
+        counts = []
+        for some in (part["training"].to_numpy() > 0, part["training"].to_numpy() == 0):
+            here = np.repeat(some, found.lengths)
+            places = [found.starts[some], found.word[here], found.pair[here], found.triple[here & (found.triple >= 0)]]
+            counts.append(np.bincount(np.concatenate(places), minlength=len(found.keys)))
+        return _asked(part["block"].iloc[0], bits, found.keys, n=counts[0] * 2 + (counts[1] > 0))
+
+    asked = dealt.select("block", "training", "text").groupBy("block").applyInPandas(ask, "block long, part long, keys binary, n binary")
+    counted = land(asked.groupBy("part").applyInPandas(_count, "block long, part long, n binary, stats array<long>"), "run-counts")
+    sums = dict(counted.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect())
+    width = RELIABLE + 3
+    total, distinct = sums.get(0, 0), sums.get(1, 0)
+    kept = [np.array([*good_turing({r: sums.get(width * i + r + 1, 0) for r in range(1, RELIABLE + 2)}), 1.0]) for i in (1, 2)]
+
+    def discounted(n: np.ndarray, length: int) -> np.ndarray:
+        return n * kept[length - 2][np.minimum(n, RELIABLE + 1)]
+
+    def alone(n: np.ndarray) -> np.ndarray:
+        return (n + 1) / (total + distinct + 1)
+
+    def context_sums(found: _Block, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each context, what the runs that this block adds free, and their chances in the smaller model."""
+        n, size = answer >> 3, len(answer)
+        freed, lower = np.zeros(size), np.zeros(size)
+        for length, run, context in ((2, found.pair, found.before), (3, found.triple, found.pair_before)):
+            token = np.full(size, -1)
+            token[run[run >= 0]] = np.flatnonzero(run >= 0)
+            own = np.flatnonzero((token >= 0) & (answer & 1 > 0) & (n > 0))
+            at = token[own]
+            less = alone(n[found.word[at]]) if length == 2 else discounted(n[found.pair[at]], 2) / n[found.before[at]]
+            freed += np.bincount(context[at], n[own] - discounted(n[own], length), size)
+            lower += np.bincount(context[at], less, size)
+        lower[answer & 2 == 0] = 0.0  # only other texts back off: in training texts every run was seen
+        return freed, lower
+
+    def add_up(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        found, answer = _Block(part["text"]), _unpacked(answers.sort_values("part")["n"], np.int64)
+        freed, lower = context_sums(found, answer)
+        some = found.shared_contexts(answer)  # what follows the others is all in this block
+        return _asked(part["block"].iloc[0], bits, found.keys[some], freed=freed[some], lower=lower[some])
+
+    added = texts.cogroup(counted.select("block", "part", "n").groupBy("block")).applyInPandas(
+        add_up, "block long, part long, keys binary, freed binary, lower binary"
     )
-    of_pairs = pairs.select("block", "before", "word").join(known, ["before", "word"]).distinct().select(
-        "block", "before", "word", "value", no.cast("double").alias("backoff"), no.cast("boolean").alias("known")
-    )
-    table = of_words.unionAll(of_start).unionAll(of_pairs)
-
-    def score(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        single = found["before"].to_numpy() == 0
-        ones = found[single].sort_values("word")
-        word, value = ones["word"].to_numpy(), ones["value"].to_numpy()
-        backoff, is_known = ones["backoff"].to_numpy(), ones["known"].to_numpy(dtype=bool)
-        twos = found[~single]
-        # Pairs are keyed by the places of their words among the block's words.
-        place = np.searchsorted(word, twos["before"].to_numpy()) * len(word) + np.searchsorted(word, twos["word"].to_numpy())
-        order = np.argsort(place)
-        place, pair_value = np.append(place[order], -1), np.append(twos["value"].to_numpy()[order], 0.0)
-        hashes, out = WordHashes(), []
-        for text in part["text"]:
-            tokens = token_hashes(hashes, text)
-            at, before = np.searchsorted(word, tokens), np.searchsorted(word, _before(tokens))
-            key = before * len(word) + at
-            spot = np.searchsorted(place[:-1], key)
-            scores = np.where(place[spot] == key, pair_value[spot], backoff[before] + value[at])
-            out.append((len(tokens), int(is_known[at].sum()), total, float(value[at].sum()), float(scores.sum())))
-        result = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
-        result.insert(0, "doc_id", part["doc_id"].to_numpy())
-        return result
-
+    added = land(added.groupBy("part").applyInPandas(_add, "block long, part long, freed binary, lower binary"), "context-sums")
+
+    def score(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        found, answers = _Block(part["text"]), answers.sort_values("part")
+        answer = _unpacked(answers["n"].dropna(), np.int64)
+        n, some = answer >> 3, found.shared_contexts(answer)
+        freed, lower = context_sums(found, answer)
+        freed[some], lower[some] = (_unpacked(answers[c].dropna(), np.float64) for c in ("freed", "lower"))
+        # Nothing is freed in a context that only reliable runs follow: give backing off half a count.
+        followed = np.maximum(n, 1)
+        over = 1 + np.maximum(0.5 - freed, 0) / followed
+        left = np.maximum(freed, 0.5) / followed / over
+        single = alone(n[found.word])
+        word, two = found.before, found.pair_before
+        chance = np.where(n[word] > 0, left[word] / (1 - lower[word]) * single, single)
+        chance = np.where(n[found.pair] > 0, discounted(n[found.pair], 2) / followed[word] / over[word], chance)
+        # The first token of a text has no two words before it.
+        seen, known = (two >= 0) & (n[found.triple] > 0), (two >= 0) & (n[two] > 0)
+        # The sums of pairs were made before what their own context, the word before, gives away.
+        backed = left[two] / (1 - lower[two] / over[word]) * chance
+        chance = np.where(seen, discounted(n[found.triple], 3) / followed[two] / over[two], np.where(known, backed, chance))
+        begin = np.cumsum(found.lengths) - found.lengths
+        return pd.DataFrame(
+            {
+                "doc_id": part["doc_id"].to_numpy(),
+                "n_tokens": found.lengths,
+                "n_known": np.add.reduceat((n[found.word] > 0).astype(np.int64), begin),
+                "train_tokens": total,
+                "base_score": np.add.reduceat(np.log10(single), begin),
+                "score": np.add.reduceat(np.log10(chance), begin),
+            }
+        )
+
+    answers = counted.select("block", "part", "n").unionByName(added, allowMissingColumns=True)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(table.groupBy("block")).applyInPandas(score, schema)
+    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)

@@ -10,6 +10,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -241,28 +242,38 @@ def test_packing_balances_every_size(monkeypatch, spark):
         assert len(values) == 5 and max(values) <= 1.05 * min(values)
 
 
-def test_katz_model_matches_a_plain_one(docs, texts):
+@pytest.mark.parametrize("block_rows", [2_000, 20])
+def test_katz_model_matches_a_plain_one(docs, texts, monkeypatch, block_rows):
+    monkeypatch.setattr(katz, "BLOCK_ROWS", block_rows)
     corpus = {n: [lower(t).split() + ["</s>"] for i, t in texts if i is not None and i % 2 == n] for n in (0, 1)}
     words = Counter(w for t in corpus[0] for w in t)
-    pairs = Counter(p for t in corpus[0] for p in zip(["<s>", *t], t))
-    followed = Counter(b for t in corpus[0] for b in ["<s>", *t[:-1]])
+    runs = {n: Counter(g for t in corpus[0] for g in zip(*(["<s>", *t][k:] for k in range(n)))) for n in (2, 3)}
+    kept = {n: katz.good_turing(Counter(runs[n].values())) for n in runs}
     total = sum(words.values()) + len(words) + 1
-    kept = katz.good_turing(Counter(pairs.values()))
+    after: dict[tuple, dict] = {}
+    for n in runs:
+        for run, count in runs[n].items():
+            after.setdefault(run[:-1], {})[run[-1]] = count
+
+    @cache
+    def shares(before):
+        """What the words seen after ``before`` get, and the weight of backing off for the others."""
+        seen, followed = after[before], sum(after[before].values())
+        given = {w: (kept[len(before) + 1][n] if n <= katz.RELIABLE else 1) * n / followed for w, n in seen.items()}
+        left, free = max(1 - sum(given.values()), 0.5 / followed), 1 - sum(chance(before[1:], w) for w in seen)
+        over = sum(given.values()) + left
+        return {w: p / over for w, p in given.items()}, left / free / over
 
     def chance(before, word):
-        def alone(w):
-            return (words[w] + 1) / total
-
-        seen = {w: (kept[n] if n <= katz.RELIABLE else 1) * n / followed[before] for (b, w), n in pairs.items() if b == before and n > 1}
-        if not seen:
-            return alone(word)
-        given, free = sum(seen.values()), 1 - sum(map(alone, seen))
-        left = max(1 - given, 0.5 / followed[before])
-        return (seen[word] if word in seen else left / free * alone(word)) / (given + left)
-
-    for before in ["<s>", *list(words)[:5]]:
-        unknown = chance(before, "never seen")
-        assert math.isclose(sum(chance(before, w) for w in words) + unknown, 1)
+        if not before:
+            return (words[word] + 1) / total
+        if before not in after:
+            return chance(before[1:], word)
+        given, weight = shares(before)
+        return given[word] if word in given else weight * chance(before[1:], word)
+
+    for before in [("<s>",), *list(after)[:5], *list(after)[-5:]]:
+        assert math.isclose(sum(chance(before, w) for w in words) + chance(before, "never seen"), 1)
     got = katz.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
     assert len(got) == len(texts)
     text = dict(texts)
@@ -270,7 +281,7 @@ def test_katz_model_matches_a_plain_one(docs, texts):
         tokens = lower(text[r["doc_id"]]).split() + ["</s>"]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in words for w in tokens), sum(words.values()))
         assert math.isclose(r["base_score"], sum(math.log10((words[w] + 1) / total) for w in tokens), rel_tol=1e-9)
-        assert math.isclose(r["score"], sum(math.log10(chance(b, w)) for b, w in zip(["<s>", *tokens], tokens)), rel_tol=1e-9)
+        assert math.isclose(r["score"], sum(math.log10(chance(tuple(["<s>", *tokens][max(0, i - 1) : i + 1]), w)) for i, w in enumerate(tokens)), rel_tol=1e-9)
     assert katz.score_texts(empty(docs), F.lit(True)).count() == 0
     assert katz.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
