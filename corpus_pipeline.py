@@ -49,10 +49,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of every document that is left."""
+    """The token ids of every document that is left, and the text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode(docs, ranks, offsets=False)
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    encoded = bpe.encode(docs, ranks, offsets=False, decoded=True)
+    return encoded.select(
+        "doc_id",
+        "token_ids",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.make_valid_utf8(F.col("decoded").cast("string")).alias("decoded_text"),
+    )
 
 
 STAGES = [

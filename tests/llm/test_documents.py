@@ -177,6 +177,11 @@ def test_pipeline_drops_near_duplicates_from_80_percent(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
 
 
+def test_pipeline_tokens_decode_to_the_texts(spark, docs, texts):
+    got = corpus_pipeline.encode(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["decoded_text"]) for r in got) == Counter((i, t or "") for i, t in texts)
+
+
 def test_repeated_passages_go_after_their_first_place(docs, texts):
     seen, want = set(), {}
     for i, text in sorted((x for x in texts if x[0] is not None and x[0] != 306), key=lambda x: x[0]):
