@@ -8,10 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.llm import bpe, decontaminate, katz, labelled, line_dedup, near_dedup, quality, sharding, span_dedup, toxicity, vector_search
+from panelyze.llm import (
+    bpe,
+    decontaminate,
+    katz,
+    labelled,
+    lexical_search,
+    line_dedup,
+    near_dedup,
+    personal_data,
+    quality,
+    sharding,
+    span_dedup,
+    toxicity,
+    vector_search,
+    whitening,
+)
 from panelyze.llm.tables import read
 
 
@@ -111,3 +126,44 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = labelled.remainder(F.col("doc_id"), 7) == 2
     scored = katz.score_texts(read(spark, base_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    return lexical_search.rank_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector along the eight main directions of all vectors, one row a direction."""
+    vectors = read(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its mail and network addresses, card and phone numbers, and the places of all personal data."""
+    found = personal_data.find_personal_data(read(spark, base_dir, "documents").select("doc_id", "text"))
+    base = personal_data.KINDS[:4]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in base],
+        F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
