@@ -3,6 +3,10 @@
 Each stage is a function of (session, documents, folder of tables) and returns a DataFrame
 that is written as Parquet and read again as the next stage's documents. All but the last
 return the columns of ``documents``.
+
+Every stage keeps documents whose text is null or empty, except that one left empty by the removal
+of lines goes. Rows that repeat are treated alike, other columns are kept as they are, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -19,21 +23,21 @@ from panelyze.llm.tables import land, read, text_key
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents that score below 0.7 for toxicity."""
     index = toxicity.learn(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
-    return toxicity.score_toxicity(docs, index).where("toxicity < 0.7").select(*docs.columns)
+    return toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), index).where("toxicity < 0.7").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop lines that an earlier document has, and documents of which nothing is left."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_dropped > 0").select("doc_id", "text_key", "kept_text").distinct()
-    joined = docs.withColumn("text_key", text_key(F.col("text"))).join(kept, ["doc_id", "text_key"], "left")
-    changed = F.col("kept_text").isNotNull()
-    columns = {
-        "text": F.coalesce("kept_text", "text"),
-        "n_chars": F.when(changed, F.char_length("kept_text").cast("long")).otherwise(F.col("n_chars")),
-    }
-    return joined.where(~changed | (F.btrim("kept_text", F.lit(line_dedup.SPACES)) != "")).select(
-        *[columns.get(c, F.col(c)).alias(c) for c in docs.columns]
-    )
+    found = line_dedup.drop_repeated_lines(docs.select("doc_id", "text")).where("n_dropped > 0")
+    found = found.select("doc_id", "text_key", "kept_text").distinct().alias("found")
+    same = (F.col("docs.doc_id") == F.col("found.doc_id")) & (text_key(F.col("docs.text")) == F.col("found.text_key"))
+    joined = docs.alias("docs").join(found, same, "left")
+    kept = F.col("found.kept_text")
+    columns = {"text": F.coalesce(kept, F.col("docs.text"))}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.coalesce(F.char_length(kept).cast("long"), F.col("docs.n_chars"))
+    left = joined.where(kept.isNull() | (F.btrim(kept, F.lit(line_dedup.SPACES)) != ""))
+    return left.select(*[columns.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

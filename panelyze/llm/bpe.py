@@ -12,7 +12,6 @@ import base64
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelyze.llm.tables import freeing
+
 #: How a text is cut into pieces before merging: contractions, words, numbers, marks, white space.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"""
 
@@ -144,11 +145,6 @@ class PieceEncoder:
         return b"".join(packed), starts, ends
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, pattern: str) -> PieceEncoder:
-    return PieceEncoder(definition, pattern)
-
-
 def _slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     """Cut a long text before white space that follows other text.
 
@@ -202,7 +198,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, tokens = shared.value
-        encoder = _encoder(definition, pattern)
+        encoder = PieceEncoder(definition, pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
@@ -215,7 +211,7 @@ def encode(
                     columns.append(pa.array([decode_ids(x, tokens) for x in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
 
-    return docs.select("doc_id", "text").mapInArrow(run, T.StructType(fields))
+    return docs.select("doc_id", "text").mapInArrow(freeing(run), T.StructType(fields))
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelyze.llm.tables import freeing
+
 #: A word: letters and digits, every character outside ASCII included. Texts are lower-cased (A-Z) first.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -235,7 +237,7 @@ def _scan(docs: DataFrame, automaton: ItemAutomaton, out: T.StructType) -> DataF
             }
             yield pa.RecordBatch.from_arrays([columns.get(n, None) if n in columns else batch.column(at[n]) for n in names], names=names)
 
-    return docs.mapInArrow(run, out)
+    return docs.mapInArrow(freeing(run), out)
 
 
 def without_ranges(text: str, ranges: list) -> str:
@@ -262,10 +264,11 @@ def remove_contamination(
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([without_ranges(t, r) if t is not None and len(r) else t for t, r in zip(texts, ranges, strict=True)], dtype=object)
 
-    found = find_contamination(docs, benchmark, window=window)
+    # All columns travel as one, so that none can clash with the search's own.
+    found = find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, window=window)
     kept = found.where(F.col("n_hit") <= F.col("n_words") * max_coverage)
     text = F.when(F.col("n_hit") > 0, cut("text", "hit_ranges")).otherwise(F.col("text"))
     columns = {"text": text}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("n_hit") > 0, F.char_length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return kept.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+        columns["n_chars"] = F.when(F.col("n_hit") > 0, F.char_length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("doc.n_chars"))
+    return kept.select(*[columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelyze.llm.components import connected_components
 from panelyze.llm.decontaminate import lower_ascii
 from panelyze.llm.hashing import WORD, WordHashes, run_hashes, shingle_set
-from panelyze.llm.tables import IdFilter, land
+from panelyze.llm.tables import IdFilter, freeing, land
 
 #: Retained hashes of a sketch from which list keys are made, at least, and consecutive values in a key.
 KEYED, RUN = 32, 3
@@ -73,7 +73,7 @@ def _sets(docs: DataFrame, shingle: int, detail: str, keyed: int = KEYED) -> Dat
                 names=["doc_id", "n_shingles", "c1", "c2", "keys" if detail == "keys" else "shingles"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(freeing(run), schema)
 
 
 class _Groups:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.llm.labelled import Calibration, labelled_texts
+from panelyze.llm.tables import freeing
 
 #: Letters only, so that marks around a word don't hide it.
 WORD = re.compile(r"[^\W\d_]+")
@@ -32,6 +33,8 @@ EXAMPLES, TERMS = 20_000, 2_000
 BLOCK, NEAREST = 64, 15
 #: Blocks that are searched first.
 FIRST_BLOCKS = 4
+#: Texts whose evidence a task holds at once.
+SLICE = 500
 #: Searches that a task remembers; beyond that it forgets them all and starts again.
 REMEMBERED = 20_000
 
@@ -149,7 +152,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
         )
 
     texts, ones = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    counted = sample.mapInArrow(count, "term string, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+    counted = sample.mapInArrow(freeing(count), "term string, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
 
     def part(seen, total_seen, total_label):
         return F.when(seen > 0, seen * F.log(seen * float(max(texts, 1)) / (total_seen * float(max(total_label, 1))))).otherwise(0.0)
@@ -175,7 +178,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
                 [batch.column(0).cast(pa.int64()), batch.column(2), pa.array(counts, pa.map_(pa.string(), pa.int64()))], names=["doc_id", "label", "counts"]
             )
 
-    rows = sample.mapInArrow(vectors, "doc_id long, label int, counts map<string,long>").collect()
+    rows = sample.mapInArrow(freeing(vectors), "doc_id long, label int, counts map<string,long>").collect()
     index = ExampleIndex(vocabulary, texts, [(r["doc_id"], r["label"], r["counts"]) for r in sorted(rows, key=lambda r: r["doc_id"])])
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -186,7 +189,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
             raw = [found.vote(*found.vector(found.counts(text.as_py())), without=doc_id)[0] for doc_id, text in pairs]
             yield pa.RecordBatch.from_arrays([pa.array(raw, pa.float64()), batch.column(2)], names=["raw", "label"])
 
-    voted = sample.mapInArrow(votes, "raw double, label int").collect()
+    voted = sample.mapInArrow(freeing(votes), "raw double, label int").collect()
     index.calibration = Calibration(np.array([r["raw"] for r in voted]), np.array([r["label"] for r in voted], dtype=np.float64))
     return index
 
@@ -204,8 +207,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     @F.pandas_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         found = shared.value
-        for batch in texts:
-            votes = [found.vote(*found.vector(found.counts(t))) for t in batch]
+        for part in (batch.iloc[at : at + SLICE] for batch in texts for at in range(0, len(batch), SLICE)):
+            votes = [found.vote(*found.vector(found.counts(t))) for t in part]
             yield pd.DataFrame(
                 {
                     "score": found.calibration(np.array([v for v, _ in votes], dtype=np.float64)),
@@ -213,9 +216,6 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                 }
             )
 
-    names = [c for c in docs.columns if c not in ("toxicity", "toxicity_evidence", "_scored")]
-    return (
-        docs.select(*names)
-        .withColumn("_scored", score("text"))
-        .select(*names, F.col("_scored.score").alias("toxicity"), F.col("_scored.evidence").alias("toxicity_evidence"))
-    )
+    names = [c for c in docs.columns if c not in ("toxicity", "toxicity_evidence")]
+    scored = docs.select(F.struct(*names).alias("doc"), score("text").alias("scored"))
+    return scored.select("doc.*", F.col("scored.score").alias("toxicity"), F.col("scored.evidence").alias("toxicity_evidence"))
