@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.functions import decimal_text_to_double
-from panelyze.functions.json_text import NumberText, as_text, parse
+from panelyze.functions.json_text import NumberText, as_text, parse, whole
 from panelyze.schema import DEFAULT_PERIODS, RECORD_COLUMNS
 
 MAX_ATTEMPTS = 3
@@ -64,8 +64,8 @@ def _answer(body: str | None) -> tuple[bool, list | None, int | None]:
     if not isinstance(records, list):
         return True, None, None
     count = root.get("count")
-    whole = isinstance(count, NumberText) and count.lstrip("-").isdigit() and abs(int(count)) < 2**63
-    return True, records, int(count) if whole else None
+    fits = isinstance(count, NumberText) and len(count) <= 20 and count.lstrip("-").isdigit() and abs(int(count)) < 2**63
+    return True, records, int(count) if fits else None
 
 
 @F.pandas_udf(_ANSWER)
@@ -80,7 +80,7 @@ def _described(bodies: pd.Series) -> pd.DataFrame:
 @F.pandas_udf(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
 def _records(bodies: pd.Series) -> pd.Series:
     return pd.Series(
-        [[{k: as_text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in _answer(b)[1] or ()] for b in bodies], dtype=object
+        [[{whole(k): as_text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in _answer(b)[1] or ()] for b in bodies], dtype=object
     )
 
 

@@ -194,3 +194,15 @@ def test_api_panel_rejects_runs_with_failed_requests(spark):
     assert [(r["run_id"], r["time_period"]) for r in panel] == [(1, "2019")]
     rejected = rest.rejected_runs(rest.fetch_outcome(df)).collect()
     assert [(r["run_id"], r["request_id"], r["outcome"]) for r in rejected] == [(2, 12, "bad_shape")]
+
+
+def test_odd_bodies_cost_only_their_own_request(spark):
+    deep = "[" * 1500 + "]" * 1500
+    # Made-up answers: half a surrogate pair, deep nesting, a count of 5,000 digits, and an ordinary one.
+    bodies = [r'[{"REF_AREA": "a\ud800", "k\udc00": "日本"}]', '[{"REF_AREA": ' + deep + "}]", '{"count": ' + "9" * 5000 + ', "value": [{}]}', '[{"REF_AREA": "A"}]']
+    rows = [(i, i, 1, "I", "A", 1, 200, None, b) for i, b in enumerate(bodies)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    outcome = {r["request_id"]: r for r in rest.fetch_outcome(table).collect()}
+    assert {r["outcome"] for r in outcome.values()} == {"ok"} and outcome[2]["declared_count"] is None
+    records = {r["request_id"]: r["record"] for r in rest.unnest_responses(table).collect()}
+    assert records == {0: {"REF_AREA": "a�", "k�": "日本"}, 1: {"REF_AREA": deep}, 2: {}, 3: {"REF_AREA": "A"}}
