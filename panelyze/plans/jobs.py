@@ -288,6 +288,20 @@ def strict_live_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.strict_outcomes(table(spark, base_dir, "fetch_jobs"), table(spark, base_dir, "service_answers"))
 
 
+def incremental_live_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The panel after all fetch jobs, none of which fetches what an earlier one has.
+
+    Writes three tables to a new folder: ``answers`` with every raw answer, before any is parsed into
+    records, ``failures`` with the requests for which a job failed, and ``panel``, which is returned.
+    """
+    runs, folder = table(spark, base_dir, "fetch_jobs"), new_run_dir(spark, "incremental_live_ingest")
+    replay.sent_attempts(runs, table(spark, base_dir, "service_answers")).write.parquet(f"{folder}/answers")
+    sent = spark.read.parquet(f"{folder}/answers")
+    replay.failed_requests(runs, sent).write.parquet(f"{folder}/failures")
+    replay.merged_panel(runs, sent).write.parquet(f"{folder}/panel")
+    return spark.read.parquet(f"{folder}/panel")
+
+
 # --- exports and reports ---------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelyze.functions import decimal_text_to_double
-from panelyze.sources.responses import MAX_ATTEMPTS, classify_attempts, records_of
+from panelyze.sources.responses import MAX_ATTEMPTS, classify_attempts, normalise_records, records_of
 
 
 def planned_requests(jobs: DataFrame) -> DataFrame:
@@ -58,6 +58,42 @@ def replayed_attempts(jobs: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def sent_attempts(jobs: DataFrame, answers: DataFrame) -> DataFrame:
+    """The attempts of :func:`replayed_attempts` that are still made if jobs share their usable answers.
+
+    Jobs run in order of ``started_at`` and ``job_id``. Once a request has a usable answer, no later job
+    sends it again; one without is tried anew by every job. Adds ``turn``, the place of the job.
+    """
+    turn = F.struct("started_at", "job_id")
+    made = replayed_attempts(jobs, answers).join(F.broadcast(jobs.select("job_id", turn.alias("turn"))), "job_id")
+    request = F.struct("turn", "position")
+    first_usable = F.min(F.when(F.col("_kind") != "retry", request)).over(Window.partitionBy("request_url"))
+    return made.withColumn("_first", first_usable).where(F.col("_first").isNull() | (request <= F.col("_first"))).drop("_first")
+
+
+def failed_requests(jobs: DataFrame, sent: DataFrame) -> DataFrame:
+    """``job_id, position, indicator_id`` of requests without a usable answer or with one of another shape."""
+    fine = sent.where("_kind = 'ok'").select("request_url").distinct()
+    return planned_requests(jobs).join(fine, "request_url", "left_anti").select("job_id", "position", "indicator_id")
+
+
+def merged_panel(jobs: DataFrame, sent: DataFrame) -> DataFrame:
+    """The panel after all jobs, from the attempts of :func:`sent_attempts`.
+
+    Each job adds the records of its periods, in order, and a record replaces any earlier one of the same
+    area, indicator and period. A job with a failed request adds nothing. Columns: ref_area,
+    indicator_id, time_period, obs_value, job_id (whose record it is) and fetched_by (the job that sent the request).
+    """
+    order = jobs.select("job_id", F.struct("started_at", "job_id").alias("turn"))
+    fine = order.join(failed_requests(jobs, sent), "job_id", "left_anti")
+    uses = planned_requests(jobs).join(fine, "job_id").select("request_url", "turn", "periods", F.col("position").alias("request"))
+    kept = sent.where("_kind = 'ok'").select("request_url", F.col("job_id").alias("fetched_by"), "body")
+    records = normalise_records(records_of(kept)).select("request_url", "fetched_by", "position", "ref_area", "indicator_id", "time_period", "obs_value")
+    added = records.join(uses, "request_url").where(F.array_contains("periods", F.col("time_period")))
+    last = F.max_by(F.struct("obs_value", "turn.job_id", "fetched_by"), F.struct("turn", "request", "position"))
+    return added.groupBy("ref_area", "indicator_id", "time_period").agg(last.alias("last")).select("ref_area", "indicator_id", "time_period", "last.*")
+
+
 def strict_outcomes(jobs: DataFrame, answers: DataFrame) -> DataFrame:
     """The first fault of every job, or the number of records that it would load.
 

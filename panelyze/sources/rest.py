@@ -15,9 +15,12 @@ layout of recorded answers (``api_responses``), so
 :func:`panelyze.sources.responses.api_panel` turns a live scan into the panel
 exactly as it does for recorded runs, and a failed request rejects its run.
 
+A filter on ``request_indicator`` reaches the service: only those indicators are asked for.
+
 A scan asks the service again on every Spark action, so pin it once (a
-reliable ``checkpoint()`` or a written table) before using it more than once;
-:func:`panelyze.plans.report.run_report` does this for the report.
+reliable ``checkpoint()`` or a written table) before using it more than once.
+:func:`panelyze.plans.live.fetch_answers` writes the answers as they come and, run again
+after a failure, asks only for what is still missing.
 
 Options: ``url`` (the data endpoint, required), ``database`` (required),
 ``indicators`` (comma-separated, required), ``areas`` (comma-separated),
@@ -30,13 +33,16 @@ for services behind a proxy or for tests; the default uses ``urllib``.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import importlib
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from collections.abc import Iterable
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
 from panelyze.functions.json_text import parse
 
@@ -55,13 +61,15 @@ def request_url(endpoint: str, database: str, indicator: str, areas: list[str])
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """GET ``url``; (status, body), with (None, None) when no answer came."""
+    """GET ``url``; (status, body), with (None, None) when no answer came or it broke off."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace") if err.fp else None
-    except (urllib.error.URLError, TimeoutError, OSError):
+        try:
+            answer = urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as refused:
+            answer = refused
+        with answer:
+            return answer.status, answer.read().decode("utf-8", errors="replace")
+    except (OSError, http.client.HTTPException):
         return None, None
 
 
@@ -87,6 +95,7 @@ class IndicatorRestReader(DataSourceReader):
         self.indicators = [i for i in options.get("indicators", "").split(",") if i]
         if not self.indicators:
             raise ValueError("option 'indicators' must name at least one indicator")
+        self.wanted = set(self.indicators)
         self.areas = [a for a in options.get("areas", "").split(",") if a]
         missing = [k for k in ("url", "database") if not options.get(k)]
         if missing:
@@ -99,8 +108,16 @@ class IndicatorRestReader(DataSourceReader):
         self.run_id = int(options.get("run_id", 0))
         self.transport = options.get("transport", "")
 
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Ask only for the indicators that a filter on ``request_indicator`` leaves."""
+        for f in filters:
+            if isinstance(f, (EqualTo, In)) and f.attribute == ("request_indicator",):
+                self.wanted &= {f.value} if isinstance(f, EqualTo) else set(f.value)
+            else:
+                yield f
+
     def partitions(self):
-        return [InputPartition(i) for i in range(len(self.indicators))]
+        return [InputPartition(i) for i, indicator in enumerate(self.indicators) if indicator in self.wanted]
 
     def read(self, partition):
         fetch = _load(self.transport) if self.transport else urllib_transport
@@ -142,5 +159,6 @@ class IndicatorRestSource(DataSource):
 
 
 def register(spark) -> None:
-    """Make ``spark.read.format("indicator_rest")`` available in this session."""
+    """Make ``spark.read.format("indicator_rest")`` available in this session, with filters passed on to it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(IndicatorRestSource)

@@ -69,3 +69,36 @@ def test_a_faulty_job_stops_strict_ingestion(spark):
     replay.require_sound(spark.createDataFrame([(1, "ok", None, None, 5)], schema))
     with pytest.raises(replay.FaultyRunError, match="job 2: bad_value, indicator GDP, record 7"):
         replay.require_sound(spark.createDataFrame([(2, "bad_value", "GDP", 7, None)], schema))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_panel_equals_jobs_run_one_by_one(spark, data_root, folder):
+    path = str(data_root / folder)
+    answers = {}
+    for r in jobs.table(spark, path, "service_answers").orderBy("answer_id").collect():
+        answers.setdefault((r["request_url"], r["attempt"]), (r["http_status"], r["body"]))
+    panel, kept = {}, {}
+    for job in sorted(jobs.table(spark, path, "fetch_jobs").collect(), key=lambda j: (j["started_at"], j["job_id"])):
+        new, failed = {}, False
+        for indicator in job["indicators"]:
+            url = f"{job['service_url']}?DATABASE_ID={job['database_id']}&INDICATOR={indicator}&REF_AREA={','.join(job['areas'])}"
+            for attempt in (1, 2, 3) if url not in kept else ():
+                status, body = answers.get((url, attempt), (404, None))
+                try:
+                    if status == 200:
+                        kept[url] = job["job_id"], parsed(body)
+                        break
+                except ValueError:
+                    continue
+            sender, value = kept.get(url, (None, None))
+            records = value.get("value") if isinstance(value, dict) else value
+            failed |= not isinstance(records, list)
+            for record in records if isinstance(records, list) else ():
+                if isinstance(record, dict) and record.get("TIME_PERIOD", "") in job["periods"]:
+                    number = record.get("OBS_VALUE", "0")
+                    number = float(number) if DECIMAL.fullmatch(str(number)) else None
+                    key = record.get("REF_AREA", ""), record.get("INDICATOR", ""), record.get("TIME_PERIOD", "")
+                    new[key] = number, job["job_id"], sender
+        panel |= {} if failed else new
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.incremental_live_ingest(spark, path).collect()}
+    assert got and got == panel

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import http.client
+import io
 import os
 import tempfile
+import urllib.request
 
+from panelyze.plans.live import fetch_answers
 from panelyze.sources import responses as rest
-from panelyze.sources.rest import register, request_url
+from panelyze.sources.rest import register, request_url, urllib_transport
 
 
 def _scan(spark, indicators, folder, **extra):
@@ -56,3 +60,33 @@ def test_live_panel_keeps_configured_periods_and_rejects_failed_runs(spark):
     ]
     other = tempfile.mkdtemp(prefix="fake-service-")
     assert rest.api_panel(_scan(spark, ["GOOD", "ODD"], other)).count() == 0
+
+
+def test_a_filter_on_one_indicator_sends_one_request(spark):
+    folder = tempfile.mkdtemp(prefix="fake-service-")
+    rows = _scan(spark, ["GOOD", "FLAKY", "DOWN"], folder).where("request_indicator = 'FLAKY' and http_status = 200").collect()
+    assert [(r["request_id"], r["attempt"]) for r in rows] == [(7_000_001, 2)]
+    assert sorted(os.listdir(folder)) == ["FLAKY.calls", "FLAKY.url"]
+
+
+def test_an_answer_that_breaks_off_counts_as_none(monkeypatch):
+    class BrokenAnswer(io.BytesIO):
+        status = 200
+
+        def read(self, *_):
+            raise http.client.IncompleteRead(b"[")
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: BrokenAnswer())
+    assert urllib_transport("https://host.example/data", 1) == (None, None)
+
+
+def test_a_second_run_asks_only_for_what_is_missing(spark):
+    folder = tempfile.mkdtemp(prefix="fake-service-")
+    options = {"database": "DB", "url": f"fake://{folder}/data", "transport": "fake_service:answer", "backoff_base": "0", "areas": "AAA"}
+    path = f"{folder}/answers"
+    for indicators in ("GOOD,DOWN", "GOOD,DOWN,FLAKY,ODD", "GOOD,DOWN,FLAKY,ODD"):
+        answers = fetch_answers(spark, path, options | {"indicators": indicators}, wave=1)
+    calls = {i: int(open(f"{folder}/{i}.calls").read()) for i in ("GOOD", "DOWN", "FLAKY", "ODD")}
+    assert calls == {"GOOD": 1, "DOWN": 9, "FLAKY": 2, "ODD": 1}
+    outcome = {r["request_indicator"]: r["outcome"] for r in rest.fetch_outcome(answers).collect()}
+    assert outcome == {"GOOD": "ok", "DOWN": "failed", "FLAKY": "ok", "ODD": "bad_shape"}
