@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.functions import nan_to_null, period_year, polarity_flag
+from panelyze.plans.workspace import landed
 
 # Upper bound on rows of a dimension table that may be broadcast to every task.
 # The indicator catalogue and the scenario list are far below it; a table above
@@ -32,11 +33,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def join_group_values(df: DataFrame, groups: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Add the columns of ``groups`` (one row per group) to every row of ``df``; null keys match null keys.
 
-    Groups are few next to rows, so they are broadcast when their number allows
-    it and the rows of a large group stay where they are.
+    Groups are few next to rows, so they are computed once, into a table, and broadcast when their
+    number allows it: the rows of a large group then stay where they are.
     """
     keys = list(keys)
-    small = bounded_broadcast(groups.withColumnsRenamed({k: f"_group_{k}" for k in keys}))
+    small = bounded_broadcast(landed(groups.withColumnsRenamed({k: f"_group_{k}" for k in keys}), "group_values"))
     same = F.lit(True)
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_group_{k}"))

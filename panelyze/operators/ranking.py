@@ -12,27 +12,28 @@ after measuring the largest cross-section with one partial aggregate:
 
 * ``method="window"`` sorts each cross-section inside one task. It is the right
   plan when cross-sections are bounded by a small dimension (nations).
-* ``method="distributed"`` never puts a cross-section in one task.
-  It first counts rows per distinct value (map-side combined, so a value
-  repeated a billion times is one row after the first stage), splits each
-  cross-section's distinct values into buckets at approximate quantiles, sums
-  counts exactly within each bucket in parallel, and adds the exact totals of
-  the better buckets. The quantiles only decide how work is split; the ranks
-  are exact whatever their accuracy.
+* ``method="distributed"`` never puts a cross-section in one task. It counts the rows of every
+  distinct value (map-side combined, so a value repeated a billion times is one row after the
+  first stage) and sorts the values of all cross-sections together, split into ranges. Each task
+  adds up the counts in its range, the totals of the ranges before it are added on top, and a
+  value's rank is its distance from the start of its cross-section.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelyze.functions import min_max_score
 from panelyze.operators.common import SQL_LOWER_FROM_CATALOGUE, Polarity, join_group_values, signed_value, sql_usable_rows, usable_rows, with_polarity
+from panelyze.plans.workspace import landed
 
-# Default number of value buckets per cross-section in the distributed rank.
-RANK_BUCKETS = 64
 # Largest cross-section (rows) that ``method="auto"`` sorts inside one task.
 WINDOW_ROW_LIMIT = 1_000_000
 # Accuracy passed to percentile_approx (position error at most n / accuracy).
@@ -40,9 +41,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _cross_section_stats(
-    counts: DataFrame, keys: Sequence[str], fractions: list[float] | None, accuracy: int = QUANTILE_ACCURACY
+    counts: DataFrame, keys: Sequence[str], fractions: list[float] | None, start: Column | None = None
 ) -> DataFrame:
-    """Per cross-section: non-null rows, value range and optional quantiles of the signed key."""
+    """Per cross-section: non-null rows, value range, and optional quantiles of the signed key or ``start``."""
     aggs = [
         F.sum("_n").alias("_size"),
         F.max("_lower").alias("_lower_cs"),
@@ -50,7 +51,9 @@ def _cross_section_stats(
         F.max("_s").alias("_s_max"),
     ]
     if fractions:
-        aggs.append(F.percentile_approx("_s", fractions, accuracy).alias("_bounds"))
+        aggs.append(F.percentile_approx("_s", fractions, QUANTILE_ACCURACY).alias("_bounds"))
+    if start is not None:
+        aggs.append(start.alias("_start"))
     stats = counts.groupBy(*keys).agg(*aggs)
     # Back from the signed key to the value range: s = v where lower is better, else -v.
     v_min = F.when(F.col("_lower_cs"), F.col("_s_min")).otherwise(-F.col("_s_max"))
@@ -82,13 +85,14 @@ def exact_rank(
     lower: str,
     out: str = "rank",
     method: str = "auto",
-    buckets: int = RANK_BUCKETS,
+    partitions: int | None = None,
     window_row_limit: int = WINDOW_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``out`` (exact rank, long) and ``cross_section_size`` (non-null values) to ``df``.
 
     Also adds ``_v_min`` / ``_v_max``, the value range of the cross-section, for
-    callers that scale values; drop them when not needed.
+    callers that scale values; drop them when not needed. ``partitions`` sets how many
+    ranges the distributed plan sorts in (by default Spark decides).
     """
     keys = list(keys)
     if method == "auto":
@@ -108,36 +112,45 @@ def exact_rank(
         raise ValueError(f"unknown rank method {method!r}")
 
     keyed = df.withColumn("_s", s)
-    counts = (
-        keyed.where(F.col("_s").isNotNull())
-        .groupBy(*keys, "_s")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(lower).alias("_lower"))
+    values = _sorted_values(keyed, keys, lower, partitions)
+    sections = _cross_section_stats(values, keys, None, start=F.min("_position"))
+    ranked = join_group_values(keyed, values.select(*keys, "_s", "_position"), [*keys, "_s"])
+    found = join_group_values(ranked, sections, keys)
+    return found.select(
+        *df.columns,
+        (F.col("_position") - F.col("_start") + 1).alias(out),
+        F.coalesce("_size", F.lit(0)).cast("long").alias("cross_section_size"),
+        "_v_min",
+        "_v_max",
     )
-    fractions = [i / buckets for i in range(1, buckets)]
-    # Bucket bounds only steer how work is split, so a coarse sketch is enough.
-    stats = _cross_section_stats(counts, keys, fractions, accuracy=4 * buckets)
 
-    bucketed = join_group_values(counts, stats.select(*keys, "_bounds"), keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))
-    )
-    # Rows strictly better than each distinct value within its own bucket.
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.select(*keys, "_bucket", "_s", F.coalesce(F.sum("_n").over(w_in), F.lit(0)).alias("_within"))
-    # Rows in strictly better buckets of the same cross-section (a few rows per cross-section).
-    w_off = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.sum("_n").alias("_bn"))
-        .select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(w_off), F.lit(0)).alias("_offset"))
-    )
-    ranks = join_group_values(within, offsets, [*keys, "_bucket"]).select(
-        *keys, "_s", (F.col("_offset") + F.col("_within") + 1).cast("long").alias(out)
+
+def _sorted_values(keyed: DataFrame, keys: list[str], lower: str, partitions: int | None) -> DataFrame:
+    """Every distinct value of every cross-section with its number of rows, ``_n``, and ``_position``.
+
+    The position is the number of rows before it when all cross-sections stand in one sorted line.
+    """
+    counts = (
+        keyed.where(F.col("_s").isNotNull()).groupBy(*keys, "_s").agg(F.count(F.lit(1)).alias("_n"), F.max(lower).alias("_lower"))
     )
-    # One row per distinct value: broadcast when few, else adaptive execution splits a value that many rows share.
-    ranked = join_group_values(keyed, ranks, [*keys, "_s"])
-    sizes = stats.select(*keys, F.col("_size").alias("cross_section_size"), "_v_min", "_v_max")
-    sized = join_group_values(ranked, sizes, keys)
-    return sized.withColumn("cross_section_size", F.coalesce("cross_section_size", F.lit(0)).cast("long")).drop("_s")
+    order = [*keys, "_s"]
+    ranges = counts.repartitionByRange(partitions, *order) if partitions else counts.repartitionByRange(*order)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            n = batch.column("_n").to_numpy()
+            ends = before + np.cumsum(n)
+            before = int(ends[-1]) if len(ends) else before
+            yield batch.append_column("_before", pa.array(ends - n)).append_column("_range", pa.array(np.full(len(n), part)))
+
+    schema = T.StructType([*counts.schema, T.StructField("_before", T.LongType()), T.StructField("_range", T.LongType())])
+    lines = landed(ranges.sortWithinPartitions(*order).mapInArrow(add_up, schema), "sorted_values")
+    # One row for each range, of which there are as many as tasks.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = lines.groupBy("_range").agg(F.sum("_n").alias("_total"))
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return lines.join(F.broadcast(offsets), "_range").withColumn("_position", F.col("_offset") + F.col("_before"))
 
 
 def approx_rank(

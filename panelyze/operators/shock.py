@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from panelyze.functions import is_finite, is_recovered, percent_change
 from panelyze.operators.common import Polarity, bounded_broadcast, sql_usable_rows, usable_rows, with_polarity
+from panelyze.plans.workspace import landed
 from panelyze.schema import (
     DEFAULT_BASELINE_YEARS,
     DEFAULT_RECOVERY_YEAR,
@@ -39,19 +40,6 @@ from panelyze.schema import (
 )
 
 
-def _pinned(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` once as Parquet in a new folder of the shared work area and read it back.
-
-    A written table cuts the lineage like a checkpoint, and being columnar it
-    lets each branch read only the columns it needs.
-    """
-    from panelyze.plans.workspace import new_run_dir
-
-    path = new_run_dir(rows.sparkSession, "shock_slices")
-    rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _impact(baseline: DataFrame, shock: DataFrame, recovery: DataFrame, keys: list[str], lower_is_better: Polarity) -> DataFrame:
     joined = baseline.join(shock, keys, "left").join(recovery, keys, "left")
     flagged = with_polarity(joined, lower_is_better)
@@ -91,7 +79,7 @@ def shock_recovery(
         .where(F.col("time_period").isin(years))
         .select(*LABEL_COLUMNS, "time_period", "obs_value")
     )
-    rows = _pinned(rows)
+    rows = landed(rows, "shock_slices")
     baseline = (
         rows.where(F.col("time_period").isin(base_years))
         .where(F.col("ref_area").isNotNull() & F.col("ref_area_name").isNotNull())
@@ -150,7 +138,7 @@ def shock_recovery_by_scenario(panel: DataFrame, scenarios: DataFrame, lower_is_
         .select(*LABEL_COLUMNS, "time_period", "obs_value")
         .join(years, F.col("time_period") == F.col("year"))
     )
-    rows = _pinned(rows)
+    rows = landed(rows, "shock_slices")
     keys = ["scenario_id", *SERIES_KEYS]
     baseline = (
         rows.where(F.col("role") == "baseline")

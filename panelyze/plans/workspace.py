@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK = "panelyze-work"
 
@@ -38,3 +38,14 @@ def run_id() -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for the outputs of one run of ``job``."""
     return f"{work_root(spark)}/panelyze/{job}/run-{run_id()}"
+
+
+def landed(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder of the shared work area and read it back.
+
+    A written table cuts the lineage like a checkpoint, is computed once however often it is used, and
+    tells its number of rows without being read.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

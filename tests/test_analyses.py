@@ -214,8 +214,8 @@ def test_rank_unknown_polarity_id_ranks_descending(spark):
     assert rows_of(rank_and_scale(df, ["NOPE"]), "ref_area", "rank") == [("A", 2), ("B", 1)]
 
 
-def test_distributed_rank_matches_window_rank_on_many_buckets(spark):
-    # 500 values with many ties over two cross-sections, fewer buckets than values.
+def test_distributed_rank_matches_window_rank_over_many_ranges(spark):
+    # 500 values with many ties over two cross-sections, each of which lies in several ranges.
     rows = [(f"A{i:03d}", "I" if i % 2 else "UNEMP", 2020, (i * 37) % 50) for i in range(500)]
     df = panel(spark, rows)
     from panelyze.operators.ranking import exact_rank
