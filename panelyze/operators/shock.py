@@ -79,7 +79,7 @@ def shock_recovery(
         .where(F.col("time_period").isin(years))
         .select(*LABEL_COLUMNS, "time_period", "obs_value")
     )
-    rows = landed(rows, "shock_slices")
+    rows = landed(rows, "shock_slices", SERIES_KEYS)
     baseline = (
         rows.where(F.col("time_period").isin(base_years))
         .where(F.col("ref_area").isNotNull() & F.col("ref_area_name").isNotNull())
@@ -138,8 +138,8 @@ def shock_recovery_by_scenario(panel: DataFrame, scenarios: DataFrame, lower_is_
         .select(*LABEL_COLUMNS, "time_period", "obs_value")
         .join(years, F.col("time_period") == F.col("year"))
     )
-    rows = landed(rows, "shock_slices")
     keys = ["scenario_id", *SERIES_KEYS]
+    rows = landed(rows, "shock_slices", keys)
     baseline = (
         rows.where(F.col("role") == "baseline")
         .where(F.col("ref_area").isNotNull() & F.col("ref_area_name").isNotNull())

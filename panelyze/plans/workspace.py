@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +41,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/panelyze/{job}/run-{run_id()}"
 
 
-def landed(df: DataFrame, job: str) -> DataFrame:
+def landed(df: DataFrame, job: str, keys: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder of the shared work area and read it back.
 
     A written table cuts the lineage like a checkpoint, is computed once however often it is used, and
     tells its number of rows without being read.
+
+    With ``keys``, rows of equal keys are written to one bucket. Aggregates and joins on these keys (or on
+    these and others) then read the buckets side by side, without another shuffle.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    if not keys:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    # Only a catalogue can tell Spark of buckets. The name is needed until the table is resolved.
+    name = f"panelyze_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return rows

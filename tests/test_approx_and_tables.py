@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from panels import panel
-from panelyze.operators import approx_area_coverage, approx_growth_quantiles, period_growth
+from panelyze.operators import approx_area_coverage, approx_growth_quantiles, period_growth, shock_recovery, shock_recovery_by_scenario
 from panelyze.operators.ranking import approx_rank_and_scale, rank_and_scale
 from panelyze.plans import jobs
 from panelyze.plans.report import EmptyPanelError, run_report
@@ -149,6 +149,25 @@ def test_plan_shapes(spark, sf001):
     assert "unit_measure" not in growth_plan and "loaded_at" not in growth_plan
 
 
+def test_shock_joins_reuse_the_distribution_of_their_slice(spark, sf001):
+    landed = spark.read.parquet(f"{sf001}/observations.parquet")
+    scenarios = spark.read.parquet(f"{sf001}/scenarios.parquet")
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = {n: spark.conf.get(n) for n in names}
+    spark.conf.set(names[0], "-1")
+    spark.conf.set(names[1], "false")
+    try:
+        tables = spark.catalog.listTables()
+        for impact in (shock_recovery(landed, ["X"]), shock_recovery_by_scenario(landed, scenarios, ["X"])):
+            plan = _plan(impact)
+            assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+            assert impact.count() > 0
+        assert spark.catalog.listTables() == tables
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_ordered_export(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
     base = scratch()
