@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +31,13 @@ from panelyze.sinks.keyed_table import KeyedPanelTable
 
 _B, _W = "_batch", "_write"
 
+#: Parts that landed rows are split into by a hash of their series; a batch reads only those that it touches.
+PARTS = 16
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(PARTS)).cast("int").alias("_part")
+
 
 def _landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
     return spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
@@ -66,6 +73,7 @@ class GrowthStore:
         + [T.StructField("time_period", T.LongType(), True), T.StructField("obs_value", T.DoubleType(), True)]
     )
 
+    _PARTED_SCHEMA = T.StructType([*_ROW_SCHEMA.fields, T.StructField("_part", T.IntegerType(), True)])
     _KEY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SERIES_KEYS])
     _GROWTH_SCHEMA = T.StructType(
         _ROW_SCHEMA.fields
@@ -78,7 +86,7 @@ class GrowthStore:
         self.root = root.rstrip("/")
         # Appending nothing creates the folders if needed and changes no data.
         for name, schema in (
-            ("landed", self._ROW_SCHEMA),
+            ("landed", self._PARTED_SCHEMA),
             ("growth", self._GROWTH_SCHEMA),
             ("touched", self._KEY_SCHEMA),
             ("commits", self._COMMIT_SCHEMA),
@@ -103,19 +111,24 @@ class GrowthStore:
         return self._read(name, schema).join(self._chosen_writes(), [_B, _W], "left_semi")
 
     def _append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").partitionBy(_B, _W).parquet(self._path(name))
+        df.write.mode("append").partitionBy(*(["_part"] if name == "landed" else []), _B, _W).parquet(self._path(name))
+
+    def series_rows(self, touched: DataFrame) -> DataFrame:
+        """Landed rows, read only from the parts in which a series of ``touched`` can lie."""
+        parts = [r[0] for r in touched.select(_part()).distinct().collect()]  # ``PARTS`` at most
+        return self._read("landed", self._PARTED_SCHEMA).where(F.col("_part").isin(parts)).drop("_part")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and refresh the growth of the series it touches."""
         write = uuid.uuid4().hex
         rows = usable_rows(batch).select(*LABEL_COLUMNS, "time_period", "obs_value")
         tag = [F.lit(batch_id).cast("long").alias(_B), F.lit(write).alias(_W)]
-        self._append(rows.select("*", *tag), "landed")
-        landed = self._read("landed", self._ROW_SCHEMA)
-        mine = landed.where((F.col(_B) == batch_id) & (F.col(_W) == write))
-        others = self._committed("landed", self._ROW_SCHEMA).where(F.col(_B) != batch_id)
-        touched = mine.select(*SERIES_KEYS).distinct()
-        series_rows = others.unionByName(mine).join(touched, SERIES_KEYS, "left_semi").drop(_B, _W)
+        self._append(rows.select("*", _part(), *tag).repartition("_part"), "landed")
+        this = (F.col(_B) == batch_id) & (F.col(_W) == write)
+        touched = self._read("landed", self._PARTED_SCHEMA).where(this).select(*SERIES_KEYS).distinct()
+        landed = self.series_rows(touched)
+        others = landed.where(F.col(_B) != batch_id).join(self._chosen_writes(), [_B, _W], "left_semi")
+        series_rows = others.unionByName(landed.where(this)).join(touched, SERIES_KEYS, "left_semi").drop(_B, _W)
         self._append(period_growth(series_rows).select("*", *tag), "growth")
         self._append(touched.select("*", *tag), "touched")
         commit = self.spark.range(1).select(F.lit(0).cast("long").alias("rows"), *tag)

@@ -4,6 +4,10 @@ Answers land as files (one row per HTTP attempt, in the ``api_responses``
 layout). Each attempt is classified as it arrives; a request is decided as soon
 as its first usable attempt is known *and* every earlier attempt has been seen
 unusable, so an attempt that lands late never changes a decision already made.
+An attempt can also be missing for good. Once answers fetched ``lateness`` later have landed,
+nothing more is expected: an open request is decided from the attempts that came, as the batch
+query does, and its state is dropped, like that of requests decided before.
+
 The per-request state (a few small rows) lives in Spark's checkpointed state
 store, keyed by request; the decided responses are unnested, normalised and
 appended to a Parquet table through the file sink, whose commit log makes the
@@ -14,12 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from panelyze.sources.responses import classify_attempts, normalise_records, records_of
+from panelyze.sources.responses import MAX_ATTEMPTS, classify_attempts, normalise_records, records_of
 
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -44,77 +50,71 @@ _DECIDED_SCHEMA = T.StructType(
     ]
 )
 
-# Per request: attempts seen (number and kind), usable attempts still waiting
-# for an earlier attempt, and whether the request is already decided.
+# Per request: whether it is decided, the time of its newest attempt in milliseconds, and the attempts
+# seen, of which usable ones keep their response until the decision.
+_ATTEMPT = T.StructType(
+    [
+        T.StructField("attempt", T.IntegerType(), True),
+        T.StructField("response_id", T.LongType(), True),
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("kind", T.StringType(), True),
+        T.StructField("body", T.StringType(), True),
+    ]
+)
 _STATE_SCHEMA = T.StructType(
     [
-        T.StructField("seen_attempts", T.ArrayType(T.IntegerType()), True),
-        T.StructField("seen_kinds", T.ArrayType(T.StringType()), True),
-        T.StructField("waiting", T.StringType(), True),
         T.StructField("decided", T.BooleanType(), True),
+        T.StructField("newest", T.LongType(), True),
+        T.StructField("attempts", T.ArrayType(_ATTEMPT), True),
     ]
 )
 
-_MAX_ATTEMPTS = 3
+#: How much later than the newest answer one can still land.
+LATENESS = "7 days"
 
 
-def _make_decider(max_attempts: int):
-    """Build the per-request decision function.
+def deciding_attempt(attempts: list[tuple], complete: bool) -> tuple | None:
+    """The first usable of the attempts ``(attempt, response_id, run_id, kind, body)``, if it is sure to stay the first.
 
-    It is built inside this factory so that it is shipped to the executors by
-    value and does not need this package installed on the Python workers.
+    Without ``complete``, a missing earlier attempt can still arrive, and the decision waits for it.
     """
-    import json
-
-    import pandas as pd
-
-    def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Decide one request from the attempts seen so far; emit its accepted response once."""
-        if state.exists:
-            seen_attempts, seen_kinds, waiting_json, decided = state.get
-            seen = dict(zip(seen_attempts or [], seen_kinds or []))
-            waiting = pd.DataFrame(json.loads(waiting_json)) if waiting_json else None
-        else:
-            seen, waiting, decided = {}, None, False
-        if decided:
-            for _ in batches:
-                pass
-            return
-        frames = [b for b in batches if len(b)]
-        new = pd.concat(frames) if frames else pd.DataFrame(columns=["attempt", "_kind"])
-        for attempt, kind in zip(new["attempt"], new["_kind"]):
-            seen.setdefault(int(attempt), kind)
-        usable_rows = new[new["_kind"] != "retry"]
-        if waiting is not None and len(waiting):
-            usable_rows = pd.concat([waiting, usable_rows]) if len(usable_rows) else waiting
-        order = sorted(a for a in seen if a <= max_attempts)
-        outcome = None
-        for expected, attempt in enumerate(order, start=1):
-            if attempt != expected:
-                break
-            if seen[attempt] != "retry":
-                outcome = attempt
-                break
-        if outcome is not None:
-            chosen = usable_rows[usable_rows["attempt"] == outcome].sort_values("response_id").head(1)
-            state.update((sorted(seen), [seen[a] for a in sorted(seen)], None, True))
-            if len(chosen) and chosen["_kind"].iloc[0] == "ok":
-                yield chosen[["response_id", "request_id", "run_id", "body"]]
-            return
-        keep = usable_rows[["response_id", "request_id", "run_id", "attempt", "_kind", "body"]]
-        waiting_json = json.dumps(keep.to_dict(orient="records"), default=int) if len(keep) else None
-        state.update((sorted(seen), [seen[a] for a in sorted(seen)], waiting_json, False))
-
-    return _decide
-
-
-def decided_responses(attempts: DataFrame) -> DataFrame:
+    before = 0
+    for attempt in sorted(attempts, key=lambda a: a[:2])[:MAX_ATTEMPTS]:
+        if not complete and attempt[0] > before + 1:
+            return None
+        if attempt[3] != "retry":
+            return attempt
+        before = attempt[0]
+    return None
+
+
+def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the accepted response of one request, once."""
+    decided, newest, seen = state.get if state.exists else (False, 0, [])
+    attempts = [tuple(a) for a in seen or ()]
+    for batch in batches:
+        newest = max(newest, *batch["fetched_ms"].tolist()) if len(batch) else newest
+        attempts += zip(*(batch[c].tolist() for c in ("attempt", "response_id", "run_id", "_kind", "body")), strict=True)
+    chosen = None if decided else deciding_attempt(attempts, complete=state.hasTimedOut)
+    if state.hasTimedOut:
+        state.remove()
+    else:
+        decided = decided or chosen is not None
+        state.update((decided, newest, [] if decided else attempts))
+        state.setTimeoutTimestamp(max(newest, state.getCurrentWatermarkMs()) + 1)
+    if chosen and chosen[3] == "ok":
+        _, response_id, run_id, _, body = chosen
+        yield pd.DataFrame({"response_id": [response_id], "request_id": [key[0]], "run_id": [run_id], "body": [body]})
+
+
+def decided_responses(attempts: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Stateful decision per request on a stream of attempts (``api_responses`` layout)."""
-    classified = classify_attempts(attempts).select(
-        "response_id", "request_id", "run_id", "attempt", "body", "_kind"
+    body = F.when(F.col("_kind") == "ok", F.col("body")).alias("body")
+    classified = classify_attempts(attempts.withWatermark("fetched_at", lateness)).select(
+        "response_id", "request_id", "run_id", "attempt", body, "_kind", "fetched_at", F.unix_millis("fetched_at").alias("fetched_ms")
     )
     return classified.groupBy("request_id").applyInPandasWithState(
-        _make_decider(_MAX_ATTEMPTS), _DECIDED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _decide, _DECIDED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -125,17 +125,19 @@ def start_response_ingest(
     checkpoint_dir: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Start the ingestion stream from ``landing_dir`` into the Parquet table ``table_dir``.
 
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running. Restarting with the same ``checkpoint_dir``
-    resumes where the last run stopped.
+    resumes where the last run stopped. Answers that were fetched more than ``lateness``
+    before the newest one that has landed are too late and left out.
     """
     attempts = (
         spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
     )
-    records = normalise_records(records_of(decided_responses(attempts)).select("response_id", "position", "record"))
+    records = normalise_records(records_of(decided_responses(attempts, lateness)).select("response_id", "position", "record"))
     writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(table_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -20,6 +21,7 @@ from panelyze.schema import GROWTH_SCHEMA, IMPACT_SCHEMA, LANDED_SCHEMA
 from panelyze.sinks import export
 from panelyze.sinks.keyed_table import KeyedPanelTable
 from panelyze.sources.orders import ORDER_LOWER_IS_BETTER
+from panelyze.streaming.panel import GrowthStore
 
 
 def scratch() -> str:
@@ -168,6 +170,18 @@ def test_shock_joins_reuse_the_distribution_of_their_slice(spark, sf001):
             spark.conf.set(name, value)
 
 
+def test_a_growth_batch_reads_only_the_parts_of_its_series(spark):
+    store = GrowthStore(spark, f"{scratch()}/growth")
+    for batch, area in enumerate(["A", "B", "A"]):
+        store.apply(panel(spark, [(area, "I", 2019 + batch, 1.0 + batch), (area, "I", 2020 + batch, 2.0)]), batch)
+    series = spark.createDataFrame([("A", "I")], "ref_area string, indicator_id string")
+    files = store.series_rows(series).select(F.input_file_name()).distinct().collect()
+    assert len(files) == 2 and len({f[0].split("_part=")[1].split("/")[0] for f in files}) == 1
+    assert re.search(r"PartitionFilters: \[[^]]*_part", _plan(store.series_rows(series)))
+    got = sorted((r["ref_area"], r["time_period"], r["growth_rate_pct"]) for r in store.read().where("ref_area = 'A'").collect())
+    assert got == [("A", 2020, 100.0), ("A", 2021, 50.0), ("A", 2022, 0.0 - 100 / 3)]
+
+
 def test_ordered_export(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
     base = scratch()
