@@ -123,8 +123,8 @@ def linked(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: i
         at = np.minimum(np.searchsorted(own, there), len(own) - 1)
         common = (own[at] == there).sum(axis=1)
         union = np.searchsorted(own, last[others], side="right") + ((there <= last[i]) & (there < np.iinfo(np.uint64).max)).sum(axis=1) - common
-        # Four standard deviations of the estimate below the threshold.
-        least = threshold - 4 * np.sqrt(threshold * (1 - threshold) / np.maximum(union, 1))
+        # Six standard deviations of the estimate below the threshold: a billionth of true links is lost at most.
+        least = threshold - 6 * np.sqrt(threshold * (1 - threshold) / np.maximum(union, 1))
         likely = common >= least * union
         for j in others[likely][np.argsort(-common[likely], kind="stable")]:
             if groups.root(i) == groups.root(j):
@@ -153,9 +153,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 85) ->
     known = all_docs.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = known.select("doc_id", *same, "keys").join(classes.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-    entries = land(firsts.select("doc_id", F.explode("keys").alias("key")).distinct(), "sketch-keys")
+    entries = land(firsts.select("doc_id", "c1", F.explode("keys").alias("key")).distinct(), "sketch-keys")
     # One list of each membership: its size, smallest member and two sums over members tell lists apart.
-    member = F.xxhash64("doc_id").cast("decimal(20,0)")
+    member = F.xxhash64("doc_id", "c1").cast("decimal(20,0)")
     lists = (
         entries.groupBy("key")
         .agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"), F.sum(member).alias("total"))
@@ -167,21 +167,21 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 85) ->
     members = (
         entries.join(lists.select("key", blocks.alias("blocks")), "key")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .select("doc_id", "key", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("doc_id", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
+        .select("doc_id", "c1", "key", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("doc_id", "c1", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
     )
     members = land(members, "compared-documents")
     # Texts are read again only for compared documents; the join below drops the filter's few extras.
     compared = IdFilter(members.select("doc_id")).keep(docs.select("doc_id", "text"))
-    sets = _sets(compared, shingle, "sets").select("doc_id", "shingles")
+    sets = _sets(compared, shingle, "sets").select("doc_id", "c1", "shingles")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.drop_duplicates("doc_id").sort_values("doc_id")
+        part = part.drop_duplicates(["doc_id", "c1"]).sort_values(["doc_id", "c1"])
         values = [np.frombuffer(s, dtype=np.uint64) for s in part["shingles"]]
         links = linked(part["doc_id"].to_numpy(), part["side"].to_numpy(), values, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = members.join(sets, "doc_id").groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
+    links = members.join(sets, ["doc_id", "c1"]).groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
     groups = connected_components(links)
     found = (
         classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
