@@ -27,10 +27,9 @@ _LONG = np.iinfo(np.int64)
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """Components times ``scale``, rounded down; null unless all of them are finite."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0**52 / scale))
-    return F.when(usable & (F.size(vector) > 0), whole)
+    """Components times ``scale``, rounded down (to 2**62 in size at most); null unless all of them are finite."""
+    whole = F.transform(vector, lambda x: F.floor(F.greatest(F.lit(-(2.0**62)), F.least(F.lit(2.0**62), x.cast("double") * scale))))
+    return F.when(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), whole)
 
 
 def _matrix(rows: list, width: int) -> np.ndarray:
@@ -100,8 +99,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, *, k: int = 10, scale: int = 1
     Returns ``query_id, rank, vec_id, score``, with ties going to the smaller id and fewer rows
     where there are fewer candidates. A vector never matches a query of the same id.
 
-    Vectors that are null or empty, or hold null, NaN, infinite or astronomically large
-    components take no part, nor do rows without an id; missing last components count as 0. Of
+    Vectors that are null, or hold null, NaN or infinite components, take no part, nor do rows
+    without an id; missing last components count as 0. Of
     queries that repeat an id, one is searched; repeated vectors are candidates each. Empty
     tables give an empty result. Other columns are not read.
     """
