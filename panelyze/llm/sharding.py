@@ -63,8 +63,8 @@ def assign_shards(docs: DataFrame, *, shards: int = 24, overhead: int = 8) -> Da
     Returns ``doc_id, size, text_crc32, shard, slot``, one row per row of ``docs``. ``size``
     is the UTF-8 length of the text plus ``overhead``; slots count from 0 without gaps.
 
-    Documents with equal texts stay together, unless their group is larger than an eighth of a
-    shard: such a group is dealt in pieces of about that size. Null texts are one group, of
+    Documents with equal texts stay together, unless their group is larger than a whole
+    shard: such a group is dealt in pieces of about an eighth of a shard. Null texts are one group, of
     size ``overhead`` each, apart from empty texts only by being null. Repeated rows are rows
     of their own, an empty table gives an empty result, and other columns are not read.
     """
@@ -85,9 +85,9 @@ def assign_shards(docs: DataFrame, *, shards: int = 24, overhead: int = 8) -> Da
     sums = [F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
     groups = rows.groupBy("g1", "g2").agg(*sums)
     total = rows.agg(*sums).first()
-    # Pieces: at most 8 x shards groups can be above an eighth of a shard in any one size.
+    # In eighths of a shard; few groups can be larger than a shard in any one size.
     share = [F.col(c) * (shards * 8) / max(1, total[c] or 0) for c in _SIZES]
-    large = groups.withColumn("pieces", F.ceil(F.greatest(*share))).where(F.col("pieces") > 1).select("g1", "g2", "pieces")
+    large = groups.withColumn("pieces", F.ceil(F.greatest(*share))).where(F.col("pieces") > 8).select("g1", "g2", "pieces")
     piece = F.coalesce(F.pmod(F.xxhash64("row"), F.col("pieces")), F.lit(0))
     rows = rows.join(F.broadcast(large), ["g1", "g2"], "left").withColumn("unit", F.xxhash64("g1", "g2", piece)).drop("pieces", "g1", "g2")
     units = land(rows.groupBy("unit").agg(*sums), "document-groups")

@@ -212,7 +212,7 @@ def test_vector_search_is_exact(spark):
     rows += [(400 + i, rows[7][1]) for i in range(5)]  # ties
     rows += [(500, None), (501, []), (502, [1.0, None]), (503, [math.nan] * 6), (504, [math.inf] * 6), (None, [1.0] * 6), (505, [3.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("clash"))
-    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows if i is not None and v and all(x is not None and math.isfinite(x) for x in v)}
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
     asked = [i for i in whole if i % 7 == 0]
     want = set()
     for q in asked:
@@ -247,6 +247,36 @@ def test_packing_balances_every_size(monkeypatch, spark):
         assert len(values) == 5 and max(values) <= 1.05 * min(values)
 
 
+def test_equal_texts_stay_together_while_a_shard_can_hold_them(spark):
+    rows = [(i, prose(i, 20)) for i in range(600)] + [(1_000 + i, prose(7_000, 20)) for i in range(90)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=6)
+    assert got.where("doc_id >= 1000").select("shard").distinct().count() == 1
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    rows = [(1, prose(1, 100)), (1, prose(2, 100)), (2, prose(1, 100) + " x"), (3, prose(2, 100) + " x"), (4, prose(3, 100))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r["doc_id"], r["component_id"]) for r in got.collect()) == {(1, 1): 2, (2, 1): 1, (3, 1): 1, (4, 4): 1}
+
+
+def test_hardly_any_link_at_the_threshold_is_lost():
+    draw, sets = random.Random(2), []
+    for _ in range(3_000):
+        values = np.array(draw.sample(range(1, 2**63), 200), dtype=np.uint64)
+        sets += [np.sort(values[:185]), np.sort(values[15:])]  # 170 of 200 values in common
+    found = 0
+    for i in range(0, len(sets), 2):
+        found += len(near_dedup.linked(np.array([i, i + 1]), np.array([0, 0]), sets[i : i + 2], 85))
+    assert found == 3_000
+
+
+def test_vectors_of_any_finite_size_take_part(spark):
+    rows = [(0, [1e300, 0.0]), (1, [1.0, 1.0]), (2, []), (3, [-1e300, 2.0]), (4, [float("inf"), 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in vector_search.top_k(table, table.where("vec_id = 1")).orderBy("rank").collect()]
+    assert got == [(1, 1, 0, 2**63 - 1), (1, 2, 2, 0), (1, 3, 3, -(2**63))]
+
+
 @pytest.mark.parametrize("block_rows", [2_000, 20])
 def test_katz_model_matches_a_plain_one(docs, texts, monkeypatch, block_rows):
     monkeypatch.setattr(katz, "BLOCK_ROWS", block_rows)
