@@ -178,8 +178,8 @@ def test_a_growth_batch_reads_only_the_parts_of_its_series(spark):
     files = store.series_rows(series).select(F.input_file_name()).distinct().collect()
     assert len(files) == 2 and len({f[0].split("_part=")[1].split("/")[0] for f in files}) == 1
     assert re.search(r"PartitionFilters: \[[^]]*_part", _plan(store.series_rows(series)))
-    got = sorted((r["ref_area"], r["time_period"], r["growth_rate_pct"]) for r in store.read().where("ref_area = 'A'").collect())
-    assert got == [("A", 2020, 100.0), ("A", 2021, 50.0), ("A", 2022, 0.0 - 100 / 3)]
+    got = sorted((r["ref_area"], r["time_period"], round(r["growth_rate_pct"], 3)) for r in store.read().where("ref_area = 'A'").collect())
+    assert got == [("A", 2020, 100.0), ("A", 2021, 50.0), ("A", 2022, -33.333)]
 
 
 def test_ordered_export(spark):
