@@ -10,6 +10,7 @@ from panelyze.functions.columns import (
     percent_change,
     period_year,
     polarity_flag,
+    tidy_code,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "percent_change",
     "period_year",
     "polarity_flag",
+    "tidy_code",
 ]

@@ -9,6 +9,7 @@ and stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -47,6 +48,11 @@ def is_finite(value: str | Column) -> Column:
     return ~(F.isnan(v) | v.isin(INF, -INF))
 
 
+def tidy_code(code: str | Column) -> Column:
+    """A code without surrounding white space and with ASCII letters in upper case."""
+    return F.translate(F.regexp_replace(_col(code), r"^\s+|\s+$", ""), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def percent_change(value: str | Column, base: str | Column) -> Column:
     """``(value - base) / base * 100`` in IEEE doubles, NaN mapped to NULL.
 

@@ -11,27 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelyze.functions import INF, period_year
+from panelyze.functions import INF, period_year, tidy_code
 from panelyze.operators.common import SQL_YEAR, bounded_broadcast
 from panelyze.schema import PANEL_KEY, SERIES_KEYS
 
-_LOWER = "abcdefghijklmnopqrstuvwxyz"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def _has_value(value: str = "obs_value"):
     v = F.col(value)
     return v.isNotNull() & ~F.isnan(v)
 
 
-def _strip(c):
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-def _ascii_upper(c):
-    return F.translate(c, _LOWER, _UPPER)
-
-
 def panel_summary(landed: DataFrame) -> DataFrame:
     """One row: rows, distinct indicators and areas, usable rows and missing values."""
     missing = ~_has_value()
@@ -92,7 +81,7 @@ def unknown_indicator_ids(landed: DataFrame, indicators: DataFrame) -> DataFrame
     catalogue = bounded_broadcast(indicators.select(F.col("indicator_id").alias("_id")).distinct())
     counts = landed.groupBy("indicator_id").agg(F.count(F.lit(1)).alias("rows"))
     unknown = counts.join(catalogue, F.col("indicator_id") == F.col("_id"), "left_anti")
-    canonical = F.regexp_replace(_ascii_upper(_strip(F.col("indicator_id"))), r"\.", "_")
+    canonical = F.regexp_replace(tidy_code("indicator_id"), r"\.", "_")
     matched = unknown.withColumn("_norm", canonical).join(catalogue, F.col("_norm") == F.col("_id"), "left")
     return matched.select("indicator_id", F.col("rows").cast("long"), F.col("_id").alias("canonical_id"))
 
@@ -107,7 +96,7 @@ def unknown_areas(landed: DataFrame, areas: DataFrame) -> DataFrame:
     known = bounded_broadcast(areas.select(F.col("ref_area").alias("_area")).distinct())
     counts = landed.groupBy("ref_area").agg(F.count(F.lit(1)).alias("rows"))
     unknown = counts.join(known, F.col("ref_area") == F.col("_area"), "left_anti")
-    matched = unknown.withColumn("_norm", _ascii_upper(_strip(F.col("ref_area")))).join(
+    matched = unknown.withColumn("_norm", tidy_code("ref_area")).join(
         known, F.col("_norm") == F.col("_area"), "left"
     )
     return matched.select("ref_area", F.col("rows").cast("long"), F.col("_area").alias("canonical_area"))

@@ -16,16 +16,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelyze.operators import clean as clean_ops
 from panelyze.operators import conform as conform_ops
 from panelyze.operators import growth as growth_ops
-from panelyze.operators import history
+from panelyze.operators import history, load_summary, outlook
 from panelyze.operators import quality as quality_ops
 from panelyze.operators import ranking as ranking_ops
 from panelyze.operators import shock as shock_ops
 from panelyze.operators.upsert import latest_panel_upsert as latest_versions
+from panelyze.plans.offline import run_offline
 from panelyze.plans.report import manifest_frame, run_report
-from panelyze.plans.workspace import new_run_dir
+from panelyze.plans.workspace import landed, new_run_dir
 from panelyze.schema import GROWTH_SCHEMA, IMPACT_SCHEMA
 from panelyze.sinks import export
 from panelyze.sinks.keyed_table import KeyedPanelTable
@@ -231,6 +234,43 @@ def ranking_edition_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.ranking_edition_changes(_obs(spark, base_dir), _catalogue(spark, base_dir), start)
 
 
+def panel_summary_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the panel held after each month of loading, from the mergeable form of each month."""
+    reduced = load_summary.reduce_load(_obs(spark, base_dir), F.date_trunc("month", "loaded_at"))
+    return load_summary.summary_after_each_load(landed(reduced, "reduced_loads"))
+
+
+# --- the repaired panel ----------------------------------------------------------------
+
+
+def clean_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The panel with repaired codes and periods and one finite value per key."""
+    return clean_ops.clean_panel(_obs(spark, base_dir), _catalogue(spark, base_dir), table(spark, base_dir, "areas"))
+
+
+def unusable_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that the repaired panel leaves out, with the reason."""
+    return clean_ops.set_aside(_obs(spark, base_dir), _catalogue(spark, base_dir), table(spark, base_dir, "areas"))
+
+
+def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the repaired panel and the rows set aside as tables ``panel`` and ``set_aside``, and return the panel."""
+    path = new_run_dir(spark, "clean_panel")
+    unusable_values(spark, base_dir).write.parquet(f"{path}/set_aside")
+    clean_values(spark, base_dir).write.parquet(f"{path}/panel")
+    return spark.read.parquet(f"{path}/panel")
+
+
+def regional_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals and population-weighted means of every indicator by region, type of area and year."""
+    return outlook.regional_panel(clean_values(spark, base_dir), table(spark, base_dir, "areas"))
+
+
+def next_year_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next year's expected value of every series, and the same for a year whose outcome is known."""
+    return outlook.next_year_forecast(clean_values(spark, base_dir))
+
+
 # --- recorded REST answers -------------------------------------------------------------
 
 
@@ -259,6 +299,11 @@ def response_count_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
     return rest.response_count_shortfall(_responses(spark, base_dir))
 
 
+def record_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of the service's raw records that are missing, null, of another type or not asked for."""
+    return rest.record_faults(_responses(spark, base_dir))
+
+
 def api_panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the panel from the recorded runs and return it.
 
@@ -333,6 +378,13 @@ def api_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest_frame(spark, manifest)
 
 
+def strict_offline_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fetch job run on the landed panel; a bad period or value stops that job before its results are written."""
+    runs = table(spark, base_dir, "fetch_jobs")
+    outcomes = run_offline(runs, _obs(spark, base_dir), _catalogue(spark, base_dir), new_run_dir(spark, "strict_offline_run"))
+    return outcomes.drop("error")
+
+
 # --- panels from the order book --------------------------------------------------------
 
 

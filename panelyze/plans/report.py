@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelyze.operators.common import Polarity
+from panelyze.operators.conform import require_usable
 from panelyze.operators.growth import period_growth
 from panelyze.operators.ranking import rank_and_scale
 from panelyze.operators.shock import shock_recovery
@@ -54,15 +55,20 @@ def run_report(
     shock_year: int = DEFAULT_SHOCK_YEAR,
     recovery_year: int = DEFAULT_RECOVERY_YEAR,
     rank_method: str = "auto",
+    strict: bool = False,
 ) -> list[tuple[str, str, str, int]]:
     """Compute and export ``growth_rates``, ``covid_impact`` and ``rankings``.
 
     ``out_dir`` is a new folder for this run. Returns the export manifest
     ``(table, format, path, rows)``. Raises :class:`EmptyPanelError` before
-    anything is written when the panel has no rows.
+    anything is written when the panel has no rows. Rows with a bad period or without a value are
+    passed over; with ``strict``, the first one found stops the run before anything is written
+    (:class:`~panelyze.operators.conform.FaultyPanelError`).
     """
     if panel.isEmpty():
         raise EmptyPanelError("the input panel has no rows; nothing was written")
+    if strict:
+        require_usable(panel)
     base = out_dir.rstrip("/")
     pinned = snapshot(panel, f"{base}/_input")
     results = {

@@ -48,19 +48,25 @@ def _ordered(df: DataFrame, order_by: Sequence[str] | None) -> DataFrame:
     return df.orderBy(*order_by) if order_by else df
 
 
-def write_json(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> int:
-    """Write ``df`` as JSON Lines into the new folder ``path``; return the rows written."""
+def write_json(df: DataFrame, path: str, order_by: Sequence[str] | None = None, folders: Sequence[str] = ()) -> int:
+    """Write ``df`` as JSON Lines into the new folder ``path``; return the rows written.
+
+    ``folders`` names columns whose values get a sub-folder each, instead of a field.
+    """
     obs = Observation("json_rows")
     counted = _ordered(json_safe(df), order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+    counted.write.partitionBy(*folders).mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
     return int(obs.get["rows"])
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> int:
-    """Write ``df`` as CSV with a header into the new folder ``path``; return the rows written."""
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, folders: Sequence[str] = ()) -> int:
+    """Write ``df`` as CSV with a header into the new folder ``path``; return the rows written.
+
+    ``folders`` is that of :func:`write_json`.
+    """
     obs = Observation("csv_rows")
     counted = _ordered(df, order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    counted.write.partitionBy(*folders).mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 
@@ -79,6 +85,7 @@ def export_tables(
     out_dir: str,
     formats: tuple[str, ...] = ("json", "csv"),
     order_by: Mapping[str, Sequence[str]] | None = None,
+    folders: Sequence[str] = (),
 ) -> list[tuple[str, str, str, int]]:
     """Write every table in every format under ``out_dir``; return the manifest.
 
@@ -87,7 +94,8 @@ def export_tables(
     supersedes it without deleting anything. Each table is computed once and
     kept (memory, spilling to disk) for its writes. The manifest lists
     ``(table, format, path, rows)`` in table order, JSON before CSV.
-    ``order_by`` optionally names sort columns per table for ordered files.
+    ``order_by`` optionally names sort columns per table for ordered files, and
+    ``folders`` columns whose values get a sub-folder each in every table.
     """
     writers = {"json": write_json, "csv": write_csv}
     manifest = []
@@ -97,7 +105,7 @@ def export_tables(
             for fmt in formats:
                 path = f"{out_dir.rstrip('/')}/{name}/{fmt}"
                 order = (order_by or {}).get(name)
-                manifest.append((name, fmt, path, writers[fmt](kept, path, order)))
+                manifest.append((name, fmt, path, writers[fmt](kept, path, order, folders)))
         finally:
             kept.unpersist()
     return manifest

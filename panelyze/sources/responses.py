@@ -16,6 +16,7 @@ holds more than a few rows of one key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import pandas as pd
@@ -204,6 +205,54 @@ def normalise_records(records: DataFrame, record: str = "record") -> DataFrame:
     return records.where(rec.isNotNull()).select(*keep, *cols)
 
 
+_DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", re.ASCII)
+
+
+def _faults(body: str, indicator: str, areas: str) -> list[tuple[int, str | None, str, str | None]]:
+    """``(position, field, fault, found)`` of every faulty field of a body's records."""
+    asked = {"INDICATOR": {indicator}, "REF_AREA": set(areas.split(","))}
+    faults = []
+    for position, record in enumerate(_answer(body)[1] or ()):
+        if not isinstance(record, dict):
+            faults.append((position, None, "not_object", None))
+            continue
+        for field in dict.fromkeys(RECORD_KEYS.values()):
+            value = record.get(field)
+            text = isinstance(value, str)
+            if field not in record:
+                fault = "missing"
+            elif value is None:
+                fault = "null"
+            elif not (text and _DECIMAL.fullmatch(value) if field == "OBS_VALUE" else text and not isinstance(value, NumberText)):
+                fault = "wrong_type"
+            elif field in asked and value not in asked[field]:
+                fault = "not_asked"
+            else:
+                continue
+            faults.append((position, field, fault, as_text(value)))
+    return faults
+
+
+_FAULT = T.StructType().add("position", T.IntegerType()).add("field", T.StringType()).add("fault", T.StringType()).add("found", T.StringType())
+
+
+@F.pandas_udf(T.ArrayType(_FAULT))
+def _faults_of(bodies: pd.Series, indicators: pd.Series, areas: pd.Series) -> pd.Series:
+    rows = zip(bodies, indicators, areas, strict=True)
+    return pd.Series([[dict(zip(_FAULT.names, f, strict=True)) for f in _faults(*row)] for row in rows], dtype=object)
+
+
+def record_faults(responses: DataFrame) -> DataFrame:
+    """Every field of an accepted response's records that breaks the service's promise, with the first fault found.
+
+    Faults: ``missing`` (no such key), ``null``, ``wrong_type`` (an OBS_VALUE that is no decimal number, another
+    field that is no text), ``not_asked`` (an indicator or area that the request didn't name) and ``not_object``
+    (the whole element; its field is null). Columns: response_id, position, field, fault, found.
+    """
+    accepted = accepted_responses(responses)
+    return accepted.select("response_id", F.inline(_faults_of("body", "request_indicator", "request_areas")))
+
+
 def response_count_shortfall(responses: DataFrame) -> DataFrame:
     """Accepted envelopes whose declared ``count`` differs from the records delivered."""
     outcome = fetch_outcome(responses)
