@@ -26,8 +26,14 @@ def _with_match(rows: DataFrame, code: str, repaired: Column, known: DataFrame,
     return join_group_values(rows, found.select(code, F.coalesce("_as_it_is", "_repaired").alias(out)), [code])
 
 
-def _examined(landed: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
-    """``landed`` with ``_area``, ``_indicator``, ``_period`` and the ``reason`` why a row is unusable, or null."""
+def examine(landed: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
+    """``landed`` with what each row stands for, and the first ``reason`` why it can't be used, or null.
+
+    Reasons: ``unknown_area``, ``unknown_indicator``, ``bad_period`` and ``no_finite_value``. A code that no
+    catalogue has is tried again without surrounding white space, in upper case and, for indicators, with
+    underscores for dots. A period is a year or a quarter (``2020-Q1``). :func:`latest_values` and
+    :func:`set_aside` take the two halves of the result.
+    """
     known_areas = areas.select("ref_area", "ref_area_name")
     known_indicators = indicators.select("indicator_id", "indicator_name", "unit_measure", "freq")
     rows = _with_match(landed, "ref_area", tidy_code("ref_area"), known_areas, "_area")
@@ -43,14 +49,16 @@ def _examined(landed: DataFrame, indicators: DataFrame, areas: DataFrame) -> Dat
 
 
 def clean_panel(landed: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
+    """:func:`latest_values` of a landed panel."""
+    return latest_values(examine(landed, indicators, areas))
+
+
+def latest_values(examined: DataFrame) -> DataFrame:
     """One finite value per known area, known indicator and period: the one loaded last.
 
-    A code that no catalogue has is tried again without surrounding white space, in upper case and,
-    for indicators, with underscores for dots. A period is a year or a quarter (``2020-Q1``). Among values
-    loaded at the same time the greatest counts. Names, units and frequencies are the catalogues'.
-    Rows that this leaves out are those of :func:`set_aside`.
+    Among values loaded at the same time the greatest counts. Names, units and frequencies are the catalogues'.
     """
-    usable = _examined(landed, indicators, areas).where(F.col("reason").isNull())
+    usable = examined.where(F.col("reason").isNull())
     labels = ["_area.ref_area", "_area.ref_area_name", "_indicator.indicator_id", "_indicator.indicator_name"]
     keys = [*labels, F.col("_period").alias("time_period"), "_indicator.unit_measure", "_indicator.freq"]
     rows = usable.select(*keys, F.struct("loaded_at", "obs_value").alias("_version"))
@@ -58,12 +66,9 @@ def clean_panel(landed: DataFrame, indicators: DataFrame, areas: DataFrame) -> D
     return last.select(*rows.columns[:5], "_last.obs_value", "unit_measure", "freq", "_last.loaded_at")
 
 
-def set_aside(landed: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
-    """The rows that :func:`clean_panel` can't use, as landed, with the first ``reason`` that applies.
-
-    Reasons: ``unknown_area``, ``unknown_indicator``, ``bad_period`` and ``no_finite_value``.
-    """
-    return _examined(landed, indicators, areas).where(F.col("reason").isNotNull()).select(*landed.columns, "reason")
+def set_aside(examined: DataFrame) -> DataFrame:
+    """The rows of an examined panel that can't be used, as landed, with the ``reason``."""
+    return examined.where(F.col("reason").isNotNull()).drop("_area", "_indicator", "_period")
 
 
 # --- reference SQL (DuckDB dialect), used by the tests as an independent statement ------

@@ -243,21 +243,26 @@ def panel_summary_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the repaired panel ----------------------------------------------------------------
 
 
+def _examined(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_ops.examine(_obs(spark, base_dir), _catalogue(spark, base_dir), table(spark, base_dir, "areas"))
+
+
 def clean_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The panel with repaired codes and periods and one finite value per key."""
-    return clean_ops.clean_panel(_obs(spark, base_dir), _catalogue(spark, base_dir), table(spark, base_dir, "areas"))
+    return clean_ops.latest_values(_examined(spark, base_dir))
 
 
 def unusable_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that the repaired panel leaves out, with the reason."""
-    return clean_ops.set_aside(_obs(spark, base_dir), _catalogue(spark, base_dir), table(spark, base_dir, "areas"))
+    return clean_ops.set_aside(_examined(spark, base_dir))
 
 
 def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the repaired panel and the rows set aside as tables ``panel`` and ``set_aside``, and return the panel."""
     path = new_run_dir(spark, "clean_panel")
-    unusable_values(spark, base_dir).write.parquet(f"{path}/set_aside")
-    clean_values(spark, base_dir).write.parquet(f"{path}/panel")
+    examined = _examined(spark, base_dir)
+    clean_ops.set_aside(examined).write.parquet(f"{path}/set_aside")
+    clean_ops.latest_values(examined).write.parquet(f"{path}/panel")
     return spark.read.parquet(f"{path}/panel")
 
 

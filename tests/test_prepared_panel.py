@@ -48,7 +48,7 @@ def test_exact_code_wins_over_a_repaired_one(spark):
     landed = spark.createDataFrame(rows, LANDED_SCHEMA)
     found = {r["ref_area"]: (r["ref_area_name"], r["time_period"], r["obs_value"]) for r in clean.clean_panel(landed, indicators, areas).collect()}
     assert found == {"k-1": ("small", "2020", 1.0), "K-1": ("large", "2020", 2.0)}
-    assert [r["reason"] for r in clean.set_aside(landed, indicators, areas).collect()] == ["unknown_area"]
+    assert [r["reason"] for r in clean.set_aside(clean.examine(landed, indicators, areas)).collect()] == ["unknown_area"]
 
 
 def test_forecast_beats_the_last_value_and_ignores_later_years(spark, data_root):
