@@ -1,10 +1,10 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Terms are words and word beginnings. Those that mark toxic examples (by a likelihood
-ratio test) make up the vocabulary, and examples and texts are TF-IDF
-vectors over it. The examples form an inverted index in blocks: every term has its postings
-and its largest weight in each block, so blocks that cannot hold a near enough example are
-skipped and the nearest are exact. Their votes, weighted by similarity, are calibrated on
+Terms are words and word beginnings. The vocabulary holds those that tell toxic examples from others
+(by a likelihood ratio test), and the most common words, so that ordinary texts have neighbours too. Examples
+and texts are TF-IDF vectors over it, with document frequencies from all documents. The examples form an
+inverted index in blocks: every term has its postings and its largest weight in each block, so blocks that
+cannot hold a near enough example are skipped and the nearest are exact. Their votes, weighted by similarity, are calibrated on
 the examples themselves, each scored without its own vote.
 """
 
@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.llm.labelled import Calibration, labelled_texts
-from panelyze.llm.tables import freeing
+from panelyze.llm.tables import freeing, land
 
 #: Letters only, so that marks around a word don't hide it.
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a word beginning.
 STEM = 5
-#: Labelled texts that are learned from, and terms of the vocabulary.
-EXAMPLES, TERMS = 20_000, 2_000
+#: Labelled texts that are learned from, telling terms of the vocabulary at most, and common words in it.
+EXAMPLES, TERMS, COMMON = 20_000, 2_000, 20
+#: A term that more than one in so many examples have is kept as a full row instead of postings.
+FREQUENT = 16
 #: Examples in a block of the index, and nearest examples that vote.
 BLOCK, NEAREST = 64, 15
 #: Blocks that are searched first.
@@ -74,6 +76,14 @@ class ExampleIndex:
         weight = np.concatenate([np.empty(0), *(v[3] for v in some)])[order]
         ends = np.cumsum(np.bincount(term, minlength=len(vocabulary)))[:-1]
         self.postings = list(zip(np.split(example, ends), np.split(weight, ends), strict=True))
+        frequent = [t for t, (there, _) in enumerate(self.postings) if len(there) * FREQUENT > len(some)]
+        self.row = np.full(len(vocabulary), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), blocks, BLOCK))
+        for row, t in enumerate(frequent):
+            there, weights = self.postings[t]
+            self.rows[row].reshape(-1)[there] = weights
+            self.postings[t] = there[:0], weights[:0]
         self.searched: dict[bytes, list[tuple[float, int]]] = {}
         self.calibration = Calibration(np.empty(0), np.empty(0))
 
@@ -103,9 +113,12 @@ class ExampleIndex:
             return []
         bounds = weights @ self.most[at]
         order = np.argsort(-bounds, kind="stable")
-        postings = [self.postings[t] for t in at.tolist()]
+        often = self.row[at] >= 0
+        frequent = np.zeros(len(self.rows))
+        frequent[self.row[at[often]]] = weights[often]
+        postings = [self.postings[t] for t in at[~often].tolist()] or [(np.empty(0, dtype=np.int64), np.empty(0))]
         ids = np.concatenate([there for there, _ in postings])
-        products = np.concatenate([w * there for w, (_, there) in zip(weights.tolist(), postings, strict=True)])
+        products = np.concatenate([w * there for w, (_, there) in zip(weights[~often].tolist() or [0.0], postings, strict=True)])
         best: list[tuple[float, int]] = []
         # The most promising blocks set a limit, and the others above it are searched together.
         for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
@@ -114,11 +127,17 @@ class ExampleIndex:
             blocks = blocks[bounds[blocks] > least]
             if not len(blocks):
                 break
-            searched = np.zeros(len(bounds), dtype=bool)
-            searched[blocks] = True
-            inside = searched[ids // BLOCK]
-            scores = np.bincount(ids[inside], products[inside], len(self.docs))
+            left_out = np.ones(len(bounds), dtype=bool)
+            left_out[blocks] = False
+            # Whole rows are added up faster than many parts of them.
+            part = slice(None) if len(blocks) * 4 > len(bounds) else blocks
+            scores = np.bincount(ids, products, len(bounds) * BLOCK).astype(np.float64, copy=False)
+            by_block = scores.reshape(-1, BLOCK)
+            by_block[part] += np.tensordot(frequent, self.rows[:, part], 1)
+            by_block[left_out] = 0.0
             near = np.flatnonzero(scores > least)
+            if len(near) > count:  # the rest can't be among the best
+                near = near[scores[near] >= np.partition(scores[near], -count)[-count]]
             near = near[np.argsort(-scores[near], kind="stable")[:count]]
             found = zip(scores[near].tolist(), near.tolist(), strict=True)
             best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:count]
@@ -134,8 +153,25 @@ class ExampleIndex:
         return float(toxic / total), best
 
 
+def _document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, list[tuple[str, int]]]:
+    """The number of documents, and how many of them have each of the chosen terms."""
+    wanted = frozenset(chosen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            found[""] += len(batch)
+            for text in batch.column(0):
+                found.update(wanted & terms(text.as_py()).keys())
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["term", "n"])
+
+    counted = docs.select("text").mapInArrow(freeing(count), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    n = {r["term"]: r["n"] for r in counted.collect()}
+    return n.get("", 0), [(t, n.get(t, 0)) for t in chosen]
+
+
 def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_examples: int = EXAMPLES) -> ExampleIndex:
-    """An index of at most ``most_examples`` labelled documents."""
+    """An index of at most ``most_examples`` labelled documents; null and empty texts count as texts without words."""
     sample = labelled_texts(docs, labels, label, most_examples)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +187,11 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
             names=["term", "n", "ones"],
         )
 
-    texts, ones = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    counted = sample.mapInArrow(freeing(count), "term string, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+    texts, ones = sample.groupBy("text").agg(F.max("label").alias("label")).agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    # Copies of a text say no more about its words than one.
+    distinct = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).select("doc_id", "text", "label")
+    counted = distinct.mapInArrow(freeing(count), "term string, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+    counted = land(counted, "term_counts")
 
     def part(seen, total_seen, total_label):
         return F.when(seen > 0, seen * F.log(seen * float(max(texts, 1)) / (total_seen * float(max(total_label, 1))))).otherwise(0.0)
@@ -165,11 +204,11 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
         + part(texts - ones - n + one, texts - n, texts - ones)
     )
     # 25: a term passes by chance about once in a million.
-    # Only terms that toxic texts have more often count; a text repeated a thousand times would else add all its words.
-    marks = one * float(max(texts, 1)) > n * float(ones)
-    chosen = counted.where((n >= 5) & marks).withColumn("ratio", ratio).where("ratio >= 25").orderBy(F.desc("ratio"), "term").limit(TERMS)
-    vocabulary = [(r["term"], r["n"]) for r in chosen.collect()]
-    reader = ExampleIndex(vocabulary, texts, [])
+    telling = counted.where(n >= 5).withColumn("ratio", ratio).where("ratio >= 25").orderBy(F.desc("ratio"), "term").limit(TERMS)
+    common = counted.where(~F.endswith("term", F.lit("*"))).orderBy(F.desc("n"), "term").limit(COMMON)
+    chosen = list(dict.fromkeys(r["term"] for r in telling.select("term").collect() + common.select("term").collect()))
+    n_docs, vocabulary = _document_frequencies(docs, chosen)
+    reader = ExampleIndex(vocabulary, n_docs, [])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +218,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", most_exam
             )
 
     rows = sample.mapInArrow(freeing(vectors), "doc_id long, label int, counts map<string,long>").collect()
-    index = ExampleIndex(vocabulary, texts, [(r["doc_id"], r["label"], r["counts"]) for r in sorted(rows, key=lambda r: r["doc_id"])])
+    index = ExampleIndex(vocabulary, n_docs, [(r["doc_id"], r["label"], r["counts"]) for r in sorted(rows, key=lambda r: r["doc_id"])])
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -369,6 +369,19 @@ def test_classifiers_on_held_out_documents(data_root, spark, kind):
         assert sum(right) >= 0.85 * len(right)
 
 
+def test_ordinary_texts_have_neighbours_and_frequencies_cover_all_documents(spark, data_root):
+    base = str(data_root / "sf0.01")
+    docs, labels = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
+    index = toxicity.learn(docs, labels)
+    texts = [r["text"] for r in docs.select("text").collect()]
+    found = [toxicity.terms(t).keys() for t in texts]
+    for term, at in index.at.items():
+        n = sum(term in f for f in found)
+        assert np.isclose(index.idf[at], np.log((1 + len(texts)) / (1 + n)) + 1)
+    near = toxicity.score_toxicity(docs, index).where("toxicity < 0.5").selectExpr("avg(int(size(toxicity_evidence) > 0))").first()[0]
+    assert near >= 0.9
+
+
 def test_classifiers_without_labels_and_with_odd_texts(spark, docs):
     labels = spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, toxic int, quality int")
     for some in (labels, labels.where("false")):
