@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ FIRST_BLOCKS = 4
 #: Texts whose evidence a task holds at once.
 SLICE = 500
 #: Searches that a task remembers; beyond that it forgets them all and starts again.
-REMEMBERED = 20_000
+REMEMBERED = 2_000
 
 
 def terms(text: str | None) -> dict[str, int]:
@@ -52,11 +51,28 @@ def terms(text: str | None) -> dict[str, int]:
     return dict(words) | {s + "*": n for s, n in stems.items()} | {s + "**": n for s, n in stems.items() if n > 1}
 
 
+class Vocabulary:
+    """Counts the terms of a text that are in a given set, without building the others."""
+
+    def __init__(self, chosen: Iterable[str]):
+        self.chosen = frozenset(chosen)
+        self.stems = frozenset(t.rstrip("*") for t in self.chosen if t.endswith("*"))
+
+    def counts(self, text: str | None) -> dict[str, int]:
+        """:func:`terms` of the text, as far as they are in the vocabulary."""
+        words = Counter(WORD.findall(text.lower())) if text else Counter()
+        found = {w: words[w] for w in self.chosen & words.keys()}
+        for s, n in Counter([s for w in words if (s := w[:STEM]) in self.stems and len(w) > STEM]).items():
+            found |= {t: n for t in ((s + "*", s + "**") if n > 1 else (s + "*",)) if t in self.chosen}
+        return found
+
+
 class ExampleIndex:
     """Labelled TF-IDF vectors in blocks, with the largest weight of each term in each block."""
 
     def __init__(self, vocabulary: list[tuple[str, int]], texts: int, examples: list[tuple[int, int, dict[str, int]]]):
         self.at = {term: i for i, (term, _) in enumerate(vocabulary)}
+        self.counts = Vocabulary(self.at).counts
         self.idf = np.log((1 + texts) / (1 + np.array([n for _, n in vocabulary], dtype=np.float64))) + 1
         vectors = [(doc, label, *self.vector(counts)) for doc, label, counts in examples]
         # Examples with the same strongest term stand together, which keeps the blocks' limits tight.
@@ -87,11 +103,6 @@ class ExampleIndex:
         self.searched: dict[bytes, list[tuple[float, int]]] = {}
         self.calibration = Calibration(np.empty(0), np.empty(0))
 
-    def counts(self, text: str | None) -> dict[str, int]:
-        """How often the vocabulary's terms occur in a text."""
-        found = terms(text)
-        return {t: found[t] for t in found.keys() & self.at.keys()}
-
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Places in the vocabulary and unit TF-IDF weights."""
         at = np.array(sorted(self.at[t] for t in counts), dtype=np.int64)
@@ -155,14 +166,14 @@ class ExampleIndex:
 
 def _document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, list[tuple[str, int]]]:
     """The number of documents, and how many of them have each of the chosen terms."""
-    wanted = frozenset(chosen)
+    wanted = Vocabulary(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
         for batch in batches:
             found[""] += len(batch)
             for text in batch.column(0):
-                found.update(wanted & terms(text.as_py()).keys())
+                found.update(wanted.counts(text.as_py()).keys())
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["term", "n"])
 
     counted = docs.select("text").mapInArrow(freeing(count), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -243,17 +254,18 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    @F.pandas_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("score double, evidence array<struct<doc_id:long,similarity:double,label:int>>")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         found = shared.value
-        for part in (batch.iloc[at : at + SLICE] for batch in texts for at in range(0, len(batch), SLICE)):
-            votes = [found.vote(*found.vector(found.counts(t))) for t in part]
-            yield pd.DataFrame(
-                {
-                    "score": found.calibration(np.array([v for v, _ in votes], dtype=np.float64)),
-                    "evidence": [[{"doc_id": int(found.docs[i]), "similarity": s, "label": int(found.labels[i])} for s, i in best] for _, best in votes],
-                }
-            )
+        for part in (batch.slice(at, SLICE) for batch in texts for at in range(0, len(batch), SLICE)):
+            votes = [found.vote(*found.vector(found.counts(t))) for t in part.to_pylist()]
+            near = np.array([i for _, best in votes for _, i in best], dtype=np.int64)
+            similarity = pa.array([s for _, best in votes for s, _ in best], pa.float64())
+            examples = [pa.array(found.docs[near]), similarity, pa.array(found.labels[near].astype(np.int32))]
+            ends = np.cumsum([0, *(len(best) for _, best in votes)])
+            evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(examples, ["doc_id", "similarity", "label"]))
+            scores = pa.array(found.calibration(np.array([v for v, _ in votes], dtype=np.float64)), pa.float64())
+            yield pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
     names = [c for c in docs.columns if c not in ("toxicity", "toxicity_evidence")]
     scored = docs.select(F.struct(*names).alias("doc"), score("text").alias("scored"))
