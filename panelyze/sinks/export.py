@@ -48,25 +48,31 @@ def _ordered(df: DataFrame, order_by: Sequence[str] | None) -> DataFrame:
     return df.orderBy(*order_by) if order_by else df
 
 
-def write_json(df: DataFrame, path: str, order_by: Sequence[str] | None = None, folders: Sequence[str] = ()) -> int:
+def write_json(
+    df: DataFrame, path: str, order_by: Sequence[str] | None = None, folders: Sequence[str] = (), compression: str = "none"
+) -> int:
     """Write ``df`` as JSON Lines into the new folder ``path``; return the rows written.
 
-    ``folders`` names columns whose values get a sub-folder each, instead of a field.
+    ``folders`` names columns whose values get a sub-folder each, instead of a field. ``compression`` is
+    that of the files, such as ``gzip``; readers tell it from the file names.
     """
     obs = Observation("json_rows")
     counted = _ordered(json_safe(df), order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.partitionBy(*folders).mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+    writer = counted.write.partitionBy(*folders).mode("errorifexists").option("ignoreNullFields", "false")
+    writer.option("encoding", "UTF-8").json(path, compression=compression)
     return int(obs.get["rows"])
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, folders: Sequence[str] = ()) -> int:
+def write_csv(
+    df: DataFrame, path: str, order_by: Sequence[str] | None = None, folders: Sequence[str] = (), compression: str = "none"
+) -> int:
     """Write ``df`` as CSV with a header into the new folder ``path``; return the rows written.
 
-    ``folders`` is that of :func:`write_json`.
+    ``folders`` and ``compression`` are those of :func:`write_json`.
     """
     obs = Observation("csv_rows")
     counted = _ordered(df, order_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.partitionBy(*folders).mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    counted.write.partitionBy(*folders).mode("errorifexists").options(**CSV_OPTIONS).csv(path, compression=compression)
     return int(obs.get["rows"])
 
 
@@ -86,6 +92,7 @@ def export_tables(
     formats: tuple[str, ...] = ("json", "csv"),
     order_by: Mapping[str, Sequence[str]] | None = None,
     folders: Sequence[str] = (),
+    compression: str = "gzip",
 ) -> list[tuple[str, str, str, int]]:
     """Write every table in every format under ``out_dir``; return the manifest.
 
@@ -95,7 +102,8 @@ def export_tables(
     kept (memory, spilling to disk) for its writes. The manifest lists
     ``(table, format, path, rows)`` in table order, JSON before CSV.
     ``order_by`` optionally names sort columns per table for ordered files, and
-    ``folders`` columns whose values get a sub-folder each in every table.
+    ``folders`` columns whose values get a sub-folder each in every table. Names and labels repeat in
+    every row of a report, so its files are compressed; ``compression="none"`` writes plain text.
     """
     writers = {"json": write_json, "csv": write_csv}
     manifest = []
@@ -105,7 +113,7 @@ def export_tables(
             for fmt in formats:
                 path = f"{out_dir.rstrip('/')}/{name}/{fmt}"
                 order = (order_by or {}).get(name)
-                manifest.append((name, fmt, path, writers[fmt](kept, path, order, folders)))
+                manifest.append((name, fmt, path, writers[fmt](kept, path, order, folders, compression)))
         finally:
             kept.unpersist()
     return manifest

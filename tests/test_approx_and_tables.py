@@ -188,3 +188,13 @@ def test_ordered_export(spark):
     manifest = export.export_tables({"t": df}, base, ("json",), {"t": ["k"]})
     back = spark.read.schema("k int, v string").json(manifest[0][2])
     assert [r["k"] for r in back.collect()] == [1, 2, 3]
+
+
+def test_exported_tables_are_compressed(spark):
+    names = "a long name that every row of the indicator repeats"
+    df = spark.range(5_000).select("id", F.lit(names).alias("indicator_name"))
+    for _, fmt, path, rows in export.export_tables({"t": df}, scratch()):
+        files = [os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")]
+        assert rows == 5_000 and sum(map(os.path.getsize, files)) < 5_000 * len(names) / 4
+        back = spark.read.schema("id long, indicator_name string").option("header", "true").format(fmt).load(path)
+        assert back.distinct().count() == 5_000 and back.where(F.col("indicator_name") != names).isEmpty()
