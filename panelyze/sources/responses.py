@@ -11,15 +11,16 @@ Bodies are parsed on the executors in Arrow batches, because Spark's own JSON fu
 rewrite numbers, accept text after the value and refuse very large bodies. The
 decision needs the attempts of a request together: that is one exchange on
 ``request_id``, and a request has at most a handful of attempts, so no task ever
-holds more than a few rows of one key.
+holds more than a few rows of one key. A parsed body takes many times the memory of its
+text, so bodies are taken one by one and what they hold is passed on in small batches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,20 +70,50 @@ def _answer(body: str | None) -> tuple[bool, list | None, int | None]:
     return True, records, int(count) if fits else None
 
 
-@F.pandas_udf(_ANSWER)
-def _described(bodies: pd.Series) -> pd.DataFrame:
-    rows = [(parsed, count, None if records is None else len(records)) for parsed, records, count in map(_answer, bodies)]
-    columns = list(zip(*rows, strict=True)) or [(), (), ()]
-    return pd.DataFrame(
-        {"parsed": pd.Series(columns[0], dtype=bool), "declared_count": pd.Series(columns[1], dtype="Int64"), "record_count": pd.Series(columns[2], dtype="Int64")}
-    )
+@F.arrow_udf(_ANSWER)
+def _described(bodies: pa.Array) -> pa.Array:
+    rows = []
+    for body in bodies:
+        parsed, records, count = _answer(body.as_py())
+        rows.append((parsed, count, None if records is None else len(records)))
+    columns = zip(*rows, strict=True) if rows else ((), (), ())
+    types = (pa.bool_(), pa.int64(), pa.int64())
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=_ANSWER.names)
 
 
-@F.pandas_udf(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
-def _records(bodies: pd.Series) -> pd.Series:
-    return pd.Series(
-        [[{whole(k): as_text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in _answer(b)[1] or ()] for b in bodies], dtype=object
-    )
+#: Rows that tasks make of parsed bodies before they pass them on.
+ROWS_PER_BATCH = 2_000
+
+
+def unfold(batches: Iterable[pa.RecordBatch], kept: int, found: pa.Schema, rows_of: Callable[..., Iterable[tuple]]) -> Iterator[pa.RecordBatch]:
+    """The rows that ``rows_of`` makes of each answer, behind the first ``kept`` columns of the answer.
+
+    ``rows_of`` gets the other columns and gives rows of ``found``. One answer at most is parsed at a time.
+    """
+
+    def batch_of(batch: pa.RecordBatch, places: list[int], rows: list[tuple]) -> pa.RecordBatch:
+        made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), found.types, strict=True)]
+        same = batch.select(range(kept)).take(pa.array(places))
+        return pa.RecordBatch.from_arrays([*same.columns, *made], names=[*same.schema.names, *found.names])
+
+    for batch in batches:
+        places, rows = [], []
+        for place, answer in enumerate(zip(*batch.columns[kept:], strict=True)):
+            for row in rows_of(*[v.as_py() for v in answer]):
+                places.append(place)
+                rows.append(row)
+                if len(rows) == ROWS_PER_BATCH:
+                    yield batch_of(batch, places, rows)
+                    places, rows = [], []
+        if rows:
+            yield batch_of(batch, places, rows)
+
+
+def _unfolded(answers: DataFrame, keep: list[str], read: list[str], found: pa.Schema, types: T.StructType, rows_of: Callable[..., Iterable[tuple]]) -> DataFrame:
+    """:func:`unfold` over a table, with the names of the columns to keep and to read; ``types`` are those of ``found``."""
+    schema = T.StructType([*[T.StructField(c, answers.schema[c].dataType) for c in keep], *types])
+    columns = answers.select(*keep, *[F.col(c).alias(f"_read_{c}") for c in read])
+    return columns.mapInArrow(lambda batches: unfold(batches, len(keep), found, rows_of), schema)
 
 
 def classify_attempts(responses: DataFrame, body: str = "body", status: str = "http_status") -> DataFrame:
@@ -160,6 +191,15 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+_RECORD = pa.schema([("position", pa.int32()), ("record", pa.map_(pa.string(), pa.string()))])
+_RECORD_TYPES = T.StructType().add("position", T.IntegerType()).add("record", T.MapType(T.StringType(), T.StringType()))
+
+
+def _records(body: str | None) -> Iterator[tuple[int, list[tuple[str, str | None]] | None]]:
+    for position, record in enumerate(_answer(body)[1] or ()):
+        yield position, list({whole(k): as_text(v) for k, v in record.items()}.items()) if isinstance(record, dict) else None
+
+
 def records_of(accepted: DataFrame) -> DataFrame:
     """Explode accepted responses (``response_id``, ``body``, ...) into records.
 
@@ -167,7 +207,7 @@ def records_of(accepted: DataFrame) -> DataFrame:
     record's keys to their text; NULL for an element that is not an object).
     """
     keep = [c for c in accepted.columns if c not in ("body", "_kind", "declared_count", "record_count")]
-    return accepted.select(*keep, F.posexplode(_records("body")).alias("position", "record"))
+    return _unfolded(accepted, keep, ["body"], _RECORD, _RECORD_TYPES, _records)
 
 
 def unnest_responses(responses: DataFrame) -> DataFrame:
@@ -208,13 +248,12 @@ def normalise_records(records: DataFrame, record: str = "record") -> DataFrame:
 _DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", re.ASCII)
 
 
-def _faults(body: str, indicator: str, areas: str) -> list[tuple[int, str | None, str, str | None]]:
+def _faults(body: str, indicator: str, areas: str) -> Iterator[tuple[int, str | None, str, str | None]]:
     """``(position, field, fault, found)`` of every faulty field of a body's records."""
     asked = {"INDICATOR": {indicator}, "REF_AREA": set(areas.split(","))}
-    faults = []
     for position, record in enumerate(_answer(body)[1] or ()):
         if not isinstance(record, dict):
-            faults.append((position, None, "not_object", None))
+            yield position, None, "not_object", None
             continue
         for field in dict.fromkeys(RECORD_KEYS.values()):
             value = record.get(field)
@@ -229,17 +268,11 @@ def _faults(body: str, indicator: str, areas: str) -> list[tuple[int, str | None
                 fault = "not_asked"
             else:
                 continue
-            faults.append((position, field, fault, as_text(value)))
-    return faults
-
-
-_FAULT = T.StructType().add("position", T.IntegerType()).add("field", T.StringType()).add("fault", T.StringType()).add("found", T.StringType())
+            yield position, field, fault, as_text(value)
 
 
-@F.pandas_udf(T.ArrayType(_FAULT))
-def _faults_of(bodies: pd.Series, indicators: pd.Series, areas: pd.Series) -> pd.Series:
-    rows = zip(bodies, indicators, areas, strict=True)
-    return pd.Series([[dict(zip(_FAULT.names, f, strict=True)) for f in _faults(*row)] for row in rows], dtype=object)
+_FAULT = pa.schema([("position", pa.int32()), ("field", pa.string()), ("fault", pa.string()), ("found", pa.string())])
+_FAULT_TYPES = T.StructType().add("position", T.IntegerType()).add("field", T.StringType()).add("fault", T.StringType()).add("found", T.StringType())
 
 
 def record_faults(responses: DataFrame) -> DataFrame:
@@ -249,8 +282,8 @@ def record_faults(responses: DataFrame) -> DataFrame:
     field that is no text), ``not_asked`` (an indicator or area that the request didn't name) and ``not_object``
     (the whole element; its field is null). Columns: response_id, position, field, fault, found.
     """
-    accepted = accepted_responses(responses)
-    return accepted.select("response_id", F.inline(_faults_of("body", "request_indicator", "request_areas")))
+    read = ["body", "request_indicator", "request_areas"]
+    return _unfolded(accepted_responses(responses), ["response_id"], read, _FAULT, _FAULT_TYPES, _faults)
 
 
 def response_count_shortfall(responses: DataFrame) -> DataFrame:

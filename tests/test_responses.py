@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import Counter
 
+import pyarrow as pa
 
-from collections import Counter
 from panelyze.sources import responses as rest
 
 SCHEMA = (
@@ -206,3 +207,22 @@ def test_odd_bodies_cost_only_their_own_request(spark):
     assert {r["outcome"] for r in outcome.values()} == {"ok"} and outcome[2]["declared_count"] is None
     records = {r["request_id"]: r["record"] for r in rest.unnest_responses(table).collect()}
     assert records == {0: {"REF_AREA": "a�", "k�": "日本"}, 1: {"REF_AREA": deep}, 2: {}, 3: {"REF_AREA": "A"}}
+
+
+def _first_batch(found, rows_of, record, *asked):
+    """Three made-up answers of 5,000 records: how many are parsed when the first batch is passed on, and all batch sizes."""
+    parsed = []
+
+    def counted(*answer):
+        parsed.append(answer)
+        yield from rows_of(*answer)
+
+    answers = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "body": [json.dumps([record] * 5_000)] * 3} | {f"asked_{i}": [a] * 3 for i, a in enumerate(asked)})
+    batches = rest.unfold([answers], 1, found, counted)
+    sizes = [next(batches).num_rows]
+    return len(parsed), sizes + [b.num_rows for b in batches]
+
+
+def test_records_are_passed_on_before_the_next_answers_are_parsed():
+    parsed, sizes = _first_batch(rest._RECORD, rest._records, {"INDICATOR": "I", "OBS_VALUE": 1.50})
+    assert parsed == 1 and sum(sizes) == 15_000 and max(sizes) == rest.ROWS_PER_BATCH
