@@ -226,3 +226,8 @@ def _first_batch(found, rows_of, record, *asked):
 def test_records_are_passed_on_before_the_next_answers_are_parsed():
     parsed, sizes = _first_batch(rest._RECORD, rest._records, {"INDICATOR": "I", "OBS_VALUE": 1.50})
     assert parsed == 1 and sum(sizes) == 15_000 and max(sizes) == rest.ROWS_PER_BATCH
+
+
+def test_faults_are_passed_on_before_the_next_answers_are_parsed():
+    parsed, sizes = _first_batch(rest._FAULT, rest._faults, {"INDICATOR": "other"}, "I", "A,B")
+    assert parsed == 1 and sum(sizes) == 8 * 15_000 and max(sizes) == rest.ROWS_PER_BATCH
