@@ -44,6 +44,15 @@ def join_group_values(df: DataFrame, groups: DataFrame, keys: Iterable[str]) ->
     return df.join(small, same, "left").drop(*[f"_group_{k}" for k in keys])
 
 
+def dealt(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """``df`` with rows of equal ``keys`` together, in as many partitions as the session has for shuffles.
+
+    Left to itself, Spark merges partitions by their compressed size. Rows of a panel repeat long names, so
+    that is a small part of the memory that sorting them takes.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_year(df: DataFrame, period: str = "time_period", out: str = "year") -> DataFrame:
     """Add the integer year of ``period`` as ``out`` (NULL when not a plain year)."""
     return df.withColumn(out, period_year(period))

@@ -8,8 +8,10 @@ covers every column, so the winner is fully determined.
 
 Choosing the winner is a maximum over a struct in that order. A maximum is
 associative, commutative and idempotent, so merging batches in any order, with
-repeats, into an existing table gives the same result as one pass over all rows,
-and a partial aggregate per task keeps a hot key from piling up in one task.
+repeats, into an existing table gives the same result as one pass over all rows.
+
+A key has few versions, so rows are brought together by key before any is compared:
+a maximum per task first would sort every row twice and leave out hardly any.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelyze.operators.common import dealt
 from panelyze.schema import LANDED_SCHEMA, PANEL_KEY
 
 # Tie-break order after the key, most significant first.
@@ -25,7 +28,8 @@ VERSION_ORDER = ["loaded_at", "obs_value", "ref_area_name", "indicator_name", "d
 
 def latest_panel_upsert(landed: DataFrame) -> DataFrame:
     """One row per key: the winning version, with all columns unchanged."""
-    best = landed.groupBy(*PANEL_KEY).agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
+    # Sorted by indicator, rows with the same long names lie side by side and are stored in little room.
+    best = dealt(landed, PANEL_KEY).groupBy("indicator_id", "ref_area", "time_period").agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
     cols = [F.col(c) if c in PANEL_KEY else F.col(f"_v.{c}").alias(c) for c in LANDED_SCHEMA.fieldNames()]
     return best.select(*cols)
 

@@ -72,6 +72,8 @@ class KeyedPanelTable:
         if newest is not None:
             changes = changes.join(self._contents(newest), _BATCH, "left_anti")
             changes = changes.unionByName(snapshots.where(F.col(_BATCH) == newest))
+        elif len(changes.select(_BATCH).distinct().take(2)) < 2:
+            return changes.drop(_BATCH)  # one batch has one version of each key already
         return latest_panel_upsert(changes.drop(_BATCH))
 
     def _contents(self, snapshot: str) -> DataFrame:

@@ -15,6 +15,7 @@ from compare import spark_rows
 from panels import panel
 from panelyze.operators import approx_area_coverage, approx_growth_quantiles, period_growth, shock_recovery, shock_recovery_by_scenario
 from panelyze.operators.ranking import approx_rank_and_scale, rank_and_scale
+from panelyze.operators.upsert import latest_panel_upsert
 from panelyze.plans import jobs
 from panelyze.plans.report import EmptyPanelError, run_report
 from panelyze.schema import GROWTH_SCHEMA, IMPACT_SCHEMA, LANDED_SCHEMA
@@ -170,6 +171,16 @@ def test_shock_joins_reuse_the_distribution_of_their_slice(spark, sf001):
             spark.conf.set(name, value)
 
 
+def test_an_upsert_shuffles_rows_as_they_are_and_one_batch_is_read_as_it_is(spark, sf001):
+    landed = spark.read.parquet(f"{sf001}/observations.parquet")
+    plan = _plan(latest_panel_upsert(landed))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    table = KeyedPanelTable(spark, f"{scratch()}/panel")
+    table.upsert(landed)
+    assert "Exchange" not in _plan(table.read())
+    assert spark_rows(table.read()) == spark_rows(latest_panel_upsert(landed))
+
+
 def test_a_growth_batch_reads_only_the_parts_of_its_series(spark):
     store = GrowthStore(spark, f"{scratch()}/growth")
     for batch, area in enumerate(["A", "B", "A"]):
