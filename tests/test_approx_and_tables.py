@@ -181,6 +181,13 @@ def test_an_upsert_shuffles_rows_as_they_are_and_one_batch_is_read_as_it_is(spar
     assert spark_rows(table.read()) == spark_rows(latest_panel_upsert(landed))
 
 
+def test_top_movers_sort_series_in_as_many_tasks_as_the_session_has(spark, sf001):
+    plan = _plan(jobs.top_movers(spark, sf001))
+    # Spark merges no partitions of an exchange with a number of its own.
+    assert re.search(r"Exchange hashpartitioning\(ref_area[^)]*, 8\), REPARTITION_BY_NUM", plan)
+    assert plan.count("Exchange hashpartitioning(ref_area") == 1 and "unit_measure" not in plan
+
+
 def test_a_growth_batch_reads_only_the_parts_of_its_series(spark):
     store = GrowthStore(spark, f"{scratch()}/growth")
     for batch, area in enumerate(["A", "B", "A"]):
