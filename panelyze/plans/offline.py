@@ -32,6 +32,19 @@ def _run_apart(result: DataFrame) -> DataFrame:
     return result.select(job.cast("long").alias("job_id"), *[indicator.alias(c) if c == "indicator_id" else c for c in result.columns])
 
 
+def _wanted(jobs: DataFrame) -> DataFrame:
+    return jobs.select("job_id", F.col("database_id").alias("_db"), "periods", F.explode(F.array_distinct("indicators")).alias("_indicator"))
+
+
+def rows_of_jobs(jobs: DataFrame, panel: DataFrame) -> DataFrame:
+    """The rows of ``panel`` that each job names, with its ``job_id``."""
+    same = (F.col("database_id") == F.col("_db")) & (F.col("indicator_id") == F.col("_indicator"))
+    found = panel.join(bounded_broadcast(_wanted(jobs)), same & F.array_contains("periods", F.col("time_period")))
+    # Lists of areas grow with the panel, so they are looked up by key and not gone through for every row.
+    areas = jobs.select("job_id", F.explode(F.array_distinct("areas")).alias("ref_area"))
+    return found.join(bounded_broadcast(areas), ["job_id", "ref_area"], "left_semi").select("job_id", *ANALYSED_COLUMNS)
+
+
 def run_offline(jobs: DataFrame, panel: DataFrame, indicators: DataFrame, out_dir: str) -> DataFrame:
     """Report on every job's part of the panel; a job with a faulty row stops, and the others go on.
 
@@ -43,10 +56,7 @@ def run_offline(jobs: DataFrame, panel: DataFrame, indicators: DataFrame, out_di
     result, which is also kept as the table ``outcomes``.
     """
     spark, base = panel.sparkSession, out_dir.rstrip("/")
-    wanted = jobs.select("job_id", F.col("database_id").alias("_db"), "areas", "periods", F.explode(F.array_distinct("indicators")).alias("_indicator"))
-    named = F.array_contains("areas", F.col("ref_area")) & F.array_contains("periods", F.col("time_period"))
-    same = (F.col("database_id") == F.col("_db")) & (F.col("indicator_id") == F.col("_indicator"))
-    panel.join(bounded_broadcast(wanted), same & named).select("job_id", *ANALYSED_COLUMNS).write.parquet(f"{base}/rows")
+    rows_of_jobs(jobs, panel).write.parquet(f"{base}/rows")
     rows = spark.read.parquet(f"{base}/rows")
 
     missing = F.col("obs_value").isNull() | F.isnan("obs_value")
@@ -61,7 +71,7 @@ def run_offline(jobs: DataFrame, panel: DataFrame, indicators: DataFrame, out_di
 
     sound = bounded_broadcast(judged.where("status = 'ok'").select("job_id"))
     kept = rows.join(sound, "job_id", "left_semi").withColumn("indicator_id", _of_run()).drop("job_id")
-    polarity = wanted.join(indicators.select("indicator_id", "lower_is_better"), F.col("indicator_id") == F.col("_indicator"))
+    polarity = _wanted(jobs).join(indicators.select("indicator_id", "lower_is_better"), F.col("indicator_id") == F.col("_indicator"))
     polarity = polarity.select(_of_run().alias("indicator_id"), "lower_is_better")
     results = {"growth_rates": period_growth(kept), "covid_impact": shock_recovery(kept, polarity), "rankings": rank_and_scale(kept, polarity)}
     export_tables({name: _run_apart(result) for name, result in results.items()}, f"{base}/tables", folders=["job_id"])

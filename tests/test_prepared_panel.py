@@ -16,7 +16,7 @@ from panelyze.operators.growth import period_growth
 from panelyze.operators.ranking import rank_and_scale
 from panelyze.operators.shock import shock_recovery
 from panelyze.plans import jobs
-from panelyze.plans.offline import run_offline
+from panelyze.plans.offline import rows_of_jobs, run_offline
 from panelyze.plans.report import run_report
 from panelyze.schema import LANDED_SCHEMA
 from panelyze.sources.responses import record_faults
@@ -129,3 +129,14 @@ def test_a_new_load_is_merged_without_the_rows_of_earlier_ones(spark, sf001):
     apart = load_summary.reduce_load(first, F.lit(1)).unionAll(load_summary.reduce_load(second, F.lit(2)))
     last = load_summary.summary_after_each_load(apart).where("load = 2").drop("load").first()
     assert last.asDict() == jobs.panel_summary(spark, sf001).first().asDict()
+
+
+def test_areas_of_jobs_are_looked_up_by_key(spark):
+    runs = spark.createDataFrame(
+        [(1, "D", ["I", "I"], ["A", "B", "A"], ["2020"]), (2, "D", ["I"], ["B"], ["2020", "2021"])],
+        "job_id long, database_id string, indicators array<string>, areas array<string>, periods array<string>",
+    )
+    rows = panel(spark, [(a, "I", y, 1.0) for a in "ABC" for y in (2020, 2021)]).withColumn("database_id", F.lit("D"))
+    found = rows_of_jobs(runs, rows)
+    assert sorted((r["job_id"], r["ref_area"], r["time_period"]) for r in found.collect()) == [(1, "A", "2020"), (1, "B", "2020"), (2, "B", "2020"), (2, "B", "2021")]
+    assert "array_contains(areas" not in found._jdf.queryExecution().optimizedPlan().toString()
