@@ -103,6 +103,17 @@ def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v], types.get(k)) for k, v in row.items()], names=list(row))
 
 
+def _unpacked_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """For each compressed file under ``path``, the size of its text, or one less if the text ends with a bracket.
+
+    The size of the file itself tells nothing of its text. Here the text is cut at closing brackets, and each
+    piece counts with its bracket; so a text that doesn't end with one counts one more than it has.
+    """
+    pieces = spark.read.option("lineSep", "]").text(path).where(F.col("_metadata.file_path").endswith(".gz"))
+    sizes = pieces.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.sum(F.octet_length("value") + F.lit(1).cast("long")).alias("size"))
+    return {r["file"]: r["size"] - 1 for r in sizes.collect()}
+
+
 def _starts(ranges: list, size: int) -> dict[int, Start]:
     """The true start of every range of one file, from the summaries in order."""
     found, state = {}, Start()
@@ -155,11 +166,11 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType = RECO
 
     Values keep their text: a number read into a text column stays as it is written. Absent keys and
     nulls give NULL, other keys are left out, and records are neither normalised nor filtered. An
-    empty array has no rows.
+    empty array has no rows. Files whose names end in ``.gz`` are unpacked, each by one task.
 
-    The files are looked through once when this is called. A path that does not exist, and a file that
-    is anything but one array of objects (empty, cut short, with another root or with text after the
-    array), fail the read; so does a value that its column cannot hold.
+    The files are looked through once when this is called, and compressed ones twice. A path that
+    does not exist, and a file that is anything but one array of objects (empty, cut short, with
+    another root or with text after the array), fail the read; so does a value that its column cannot hold.
     """
     text = spark.read.option("lineSep", "}").text(path)
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
@@ -168,10 +179,14 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType = RECO
     sizes = {r["file_path"]: r["file_size"] for r in files}
     if len(text.inputFiles()) > len(sizes):  # empty files are listed, but never read
         raise ValueError(f"JSON file is not one array of records: an empty file under {path}")
+    if any(f.endswith(".gz") for f in sizes):
+        sizes |= _unpacked_sizes(spark, path)
 
     # One small row for each range, of which there are as many as tasks that Spark plans for the files.
     ranges = sorted(pieces.mapInArrow(_summarised, _SUMMARY).collect(), key=itemgetter("file", "start"))
     starts = {f: _starts(list(rows), sizes[f]) for f, rows in groupby(ranges, key=itemgetter("file"))}
+    if empty := sorted(sizes.keys() - starts.keys()):
+        raise ValueError(f"JSON file is not one array of records: {empty[0]}")
     shared = spark.sparkContext.broadcast(starts)
     names = schema.names
 

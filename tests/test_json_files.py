@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 from collections import Counter
@@ -75,6 +76,24 @@ def test_anything_but_one_array_of_records_fails(spark, tmp_path, text):
         read_json_arrays(spark, str(tmp_path), SCHEMA).collect()
 
 
+def test_compressed_files_give_all_records(spark, tmp_path):
+    draw = random.Random(7)
+    files = [[record(draw) for _ in range(n)] for n in (0, 1, 60)]
+    for i, rows in enumerate(files):
+        (tmp_path / f"{i}.json.gz").write_bytes(gzip.compress(json.dumps(rows, indent=i or None).encode() + b"\n" * i))
+    (tmp_path / "plain.json").write_text(f"[{GOOD}]")
+    found = read_json_arrays(spark, str(tmp_path), SCHEMA)
+    assert Counter(map(tuple, found.collect())) == expected([json.loads(GOOD), *(r for rows in files for r in rows)])
+
+
+@pytest.mark.parametrize("text", ["", "{}", GOOD, "[", "[1]", f"[{GOOD}", f"[{GOOD}]}}", "[]}", f"[{GOOD}][{GOOD}]", f"[{GOOD}] {GOOD}"])
+def test_compressed_files_of_another_shape_fail(spark, tmp_path, text):
+    (tmp_path / "good.json.gz").write_bytes(gzip.compress(f"[{GOOD}]".encode()))
+    (tmp_path / "odd.json.gz").write_bytes(gzip.compress(text.encode()))
+    with pytest.raises(Exception, match="JSON|Expecting"):
+        read_json_arrays(spark, str(tmp_path), SCHEMA).collect()
+
+
 def test_a_missing_path_fails(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_json_arrays(spark, str(tmp_path / "missing"), SCHEMA)
