@@ -6,83 +6,133 @@ token is scored by its last three words if they were seen, else by the backoff w
 before it and the model of pairs, and that one backs off to single words in the same way. The
 backoff weights make every distribution sum to one exactly.
 
-Documents are dealt to blocks. A block asks once for each of its distinct runs of words: their
-hashes are sorted, cut by range into parts and packed, and every part answers in the order it was
-asked. So a frequent run costs one value for each block, and no task holds all that follows it.
+Documents are dealt to blocks, and their texts are read once: from then on a text is a list of
+places in the vocabulary of its block, and blocks stay in the buckets that they were written to. A
+block asks once for each of its distinct runs of words: their hashes are sorted, cut by range into
+parts and packed, and every part answers in the order it was asked. So a frequent run costs one value
+for each block, and no task holds all that follows it. Runs of three words are asked for after the
+shorter ones, and sums over what follows a context are made for one half of the contexts after the
+other, so that only half of the hashes are on disk at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import chain
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.llm.decontaminate import lower_ascii
-from panelyze.llm.hashing import WORD, WordHashes, run_hashes
+from panelyze.llm.hashing import WORD, run_hashes
 from panelyze.llm.tables import land
 
 #: Documents in a block.
 BLOCK_ROWS = 2_000
 #: Parts of the hash range, as a power of two, at least; with more blocks than parts there are more.
-PART_BITS = 8
+PART_BITS = 9
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 
 #: Stand for the start and the end of a text; no word hashes to them but by a chance of 2**-64.
 START, END = 1, 2
 
+#: Keys below this are single words and one half of the pairs.
+HALF = np.uint64(5 << 61)
+
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones, and so on: this compresses well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers with their first bytes together, then their second ones, and so on: this compresses well. Booleans are bits."""
+    if values.dtype == bool:
+        return np.packbits(values).tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _unpacked(packed: pd.Series, kind: type) -> np.ndarray:
-    parts = [np.frombuffer(p, np.uint8).reshape(8, -1).T for p in packed]
-    return np.concatenate([np.empty((0, 8), np.uint8), *parts]).view(kind).ravel()
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(p, np.uint8).reshape(size, -1).T for p in packed]
+    return np.concatenate([np.empty((0, size), np.uint8), *parts]).view(kind).ravel()
 
 
 def _keys(runs: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of runs of words that tell their length in the last two bits."""
-    return (runs & ~np.uint64(3)) | np.uint64(length)
+    """Hashes of runs of words that tell their length in the first two bits."""
+    return (runs >> np.uint64(2)) | np.uint64(length << 62)
 
 
 _START_KEY = _keys(run_hashes(np.array([START], dtype=np.uint64), 1), 1)[0]
 
 
+def _ascending(hashes: np.ndarray, same: int) -> np.ndarray:
+    """The places of hashes in ascending order, where the first ``same`` bits of all are alike.
+
+    Numbers sort much faster than places do. So each place stands in the last bits of its hash, which
+    are hardly ever needed to tell two hashes apart.
+    """
+    last = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort((hashes << np.uint64(same)) & ~last | np.arange(len(hashes), dtype=np.uint64)) & last).astype(np.int64)
+    ordered = hashes[order]
+    return np.argsort(hashes, kind="stable") if (ordered[1:] < ordered[:-1]).any() else order
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of runs of one length, ascending, and the place of every key among them."""
+    order = _ascending(keys, 2)
+    ordered = keys[order]
+    new = np.diff(ordered, prepend=~ordered[:1]) != 0
+    places = np.empty(len(keys), dtype=np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ordered[new], places
+
+
+def _read(part: pd.DataFrame) -> pd.DataFrame:
+    """The tokens of each text of a block, as places in its ``vocabulary``: word hashes, which the first row has."""
+    found = [WORD.findall(lower_ascii(t)) if t else [] for t in part["text"]]
+    coded = pa.array(chain.from_iterable(found), pa.large_string()).dictionary_encode()
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    places = np.split(coded.indices.to_numpy().astype(np.uint32) + np.uint32(2), np.cumsum([len(f) for f in found])[:-1])
+    read = part.drop(columns="text")
+    read["tokens"] = [_packed(np.concatenate([[0], p, [1]]).astype(np.uint32)) for p in places]
+    read["vocabulary"] = [_packed(np.concatenate([[START, END], hashes]).astype(np.uint64))] + [None] * (len(part) - 1)
+    return read
+
+
 class _Block:
     """The distinct runs of one to three words of some texts, and where each token has them.
 
     ``word``, ``pair`` and ``triple`` are places in ``keys`` of the runs that end at each token;
     ``before`` and ``pair_before`` those of the one and the two words before it. The first
     token of a text has no triple: there, both places of three and two words before are -1.
+    ``keys`` has triples from the place ``triples`` on.
     """
 
-    def __init__(self, texts: pd.Series):
-        hashes = WordHashes()
-        tokens = [np.concatenate([[START], hashes.of(WORD.findall(lower_ascii(t)) if t else []), [END]]).astype(np.uint64) for t in texts]
-        self.lengths = np.array([len(t) - 1 for t in tokens])
-        every = np.concatenate(tokens)
+    def __init__(self, part: pd.DataFrame):
+        self.lengths = np.array([len(t) // 4 - 1 for t in part["tokens"]])
+        vocabulary, tokens = _unpacked(part["vocabulary"].dropna(), np.uint64), _unpacked(part["tokens"], np.uint32)
+        every = vocabulary[tokens]
         starts = np.concatenate([[0], np.cumsum(self.lengths + 1)[:-1]])
         inside = np.ones(len(every), dtype=bool)
         inside[starts] = False
         at = np.flatnonzero(inside)
         later = inside[at - 1]  # tokens after the first of a text
-        runs = [_keys(run_hashes(every, 1), 1), _keys(run_hashes(every, 2), 2)[at - 1], _keys(run_hashes(every, 3), 3)[at[later] - 2]]
-        self.keys, places = np.unique(np.concatenate(runs), return_inverse=True)
-        words, self.pair, triples = np.split(places, np.cumsum([len(r) for r in runs[:2]]))
-        self.starts, self.word, self.before = words[starts], words[at], words[at - 1]
+        words, word = _distinct(_keys(run_hashes(vocabulary, 1), 1))
+        pairs, pair = _distinct(_keys(run_hashes(every, 2)[at - 1], 2))
+        triples, triple = _distinct(_keys(run_hashes(every, 3)[at[later] - 2], 3))
+        self.keys, self.triples = np.concatenate([words, pairs, triples]), len(words) + len(pairs)
+        word = word[tokens]
+        self.starts, self.word, self.before, self.pair = word[starts], word[at], word[at - 1], pair + len(words)
         self.triple, self.pair_before = np.full(len(at), -1), np.full(len(at), -1)
-        self.triple[later] = triples
+        self.triple[later] = triple + self.triples
         self.pair_before[later] = self.pair[np.flatnonzero(later) - 1]
 
-    def shared_contexts(self, answer: np.ndarray) -> np.ndarray:
-        """Places of the runs that come before a token, occur in training texts and in other blocks too."""
+    def contexts(self) -> np.ndarray:
+        """Whether each run comes before a token."""
         found = np.zeros(len(self.keys), dtype=bool)
         found[self.before] = True
         found[self.pair_before[self.pair_before >= 0]] = True
-        return np.flatnonzero(found & (answer >> 3 > 0) & (answer & 4 == 0))
+        return found
 
 
 def _asked(block: int, bits: int, keys: np.ndarray, **values: np.ndarray) -> pd.DataFrame:
@@ -96,7 +146,7 @@ def _asked(block: int, bits: int, keys: np.ndarray, **values: np.ndarray) -> pd.
 def _groups(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For the keys asked in a part: their order, where each distinct one begins there, its number in that order, the distinct keys, and where rows end."""
     keys = _unpacked(rows["keys"], np.uint64)
-    order = np.argsort(keys, kind="stable")
+    order = _ascending(keys, PART_BITS)
     ordered = keys[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     return order, np.flatnonzero(new), np.cumsum(new) - 1, ordered[new], np.cumsum([len(k) // 8 for k in rows["keys"]])[:-1]
@@ -116,7 +166,7 @@ def _count(rows: pd.DataFrame) -> pd.DataFrame:
     answer[order[begin]] += 1
     stats = []
     for length in (1, 2, 3):
-        n = total[((keys & np.uint64(3)) == length) & (keys != _START_KEY) & (total > 0)]
+        n = total[((keys >> np.uint64(62)) == length) & (keys != _START_KEY) & (total > 0)]
         stats += [int(n.sum()), len(n), *(int((n == r).sum()) for r in range(1, RELIABLE + 2))]
     found = rows[["block", "part"]].assign(n=[_packed(a) for a in np.split(answer, cuts)])
     found["stats"] = [stats] + [None] * (len(rows) - 1)
@@ -124,13 +174,15 @@ def _count(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _add(rows: pd.DataFrame) -> pd.DataFrame:
-    """Answer with the sums over all blocks for each context."""
+    """Answer with the sums over all blocks for each context that is ``needed`` where it was asked."""
     order, begin, group, _, cuts = _groups(rows)
+    sizes = np.diff(cuts, prepend=0, append=len(order))
+    needed = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) > 0 for b, n in zip(rows["needed"], sizes, strict=True)]
     found = rows[["block", "part"]].copy()
     for name in ("freed", "lower"):
         answer = np.empty(len(order))
         answer[order] = np.add.reduceat(_unpacked(rows[name], np.float64)[order], begin)[group]
-        found[name] = [_packed(a) for a in np.split(answer, cuts)]
+        found[name] = [_packed(a[some]) for a, some in zip(np.split(answer, cuts), needed, strict=True)]
     return found
 
 
@@ -162,25 +214,32 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     rows = docs.count()
     blocks = -(-rows // BLOCK_ROWS) or 1
-    bits = max(PART_BITS, (blocks - 1).bit_length())
+    bits = max(PART_BITS, (blocks - 1).bit_length() + 1)
     dealt = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).cast("long").alias("training"))
-    dealt = land(
-        dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block").sortWithinPartitions("block"),
-        "text-blocks",
-    )
-    texts = dealt.select("block", "text").groupBy("block")
-
-    def ask(part: pd.DataFrame) -> pd.DataFrame:
-        found = _Block(part["text"])
-        counts = []
-        for some in (part["training"].to_numpy() > 0, part["training"].to_numpy() == 0):
-            here = np.repeat(some, found.lengths)
-            places = [found.starts[some], found.word[here], found.pair[here], found.triple[here & (found.triple >= 0)]]
-            counts.append(np.bincount(np.concatenate(places), minlength=len(found.keys)))
-        return _asked(part["block"].iloc[0], bits, found.keys, n=counts[0] * 2 + (counts[1] > 0))
-
-    asked = dealt.select("block", "training", "text").groupBy("block").applyInPandas(ask, "block long, part long, keys binary, n binary")
-    counted = land(asked.groupBy("part").applyInPandas(_count, "block long, part long, n binary, stats array<long>"), "run-counts")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block")
+    doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    read = dealt.groupBy("block").applyInPandas(_read, f"{doc_id}, training long, block long, tokens binary, vocabulary binary")
+    read = land(read, "text-blocks", ["block"])
+    texts = read.drop("doc_id", "training").groupBy("block")
+
+    def ask(triples: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def asked(part: pd.DataFrame) -> pd.DataFrame:
+            found = _Block(part)
+            counts = []
+            for some in (part["training"].to_numpy() > 0, part["training"].to_numpy() == 0):
+                here = np.repeat(some, found.lengths)
+                places = [found.triple[here & (found.triple >= 0)]] if triples else [found.starts[some], found.word[here], found.pair[here]]
+                counts.append(np.bincount(np.concatenate(places), minlength=len(found.keys)))
+            those = slice(found.triples, None) if triples else slice(found.triples)
+            return _asked(part["block"].iloc[0], bits, found.keys[those], n=(counts[0] * 2 + (counts[1] > 0))[those])
+
+        return asked
+
+    def count(triples: bool) -> DataFrame:
+        asked = read.drop("doc_id").groupBy("block").applyInPandas(ask(triples), "block long, part long, keys binary, n binary")
+        return land(asked.groupBy("part").applyInPandas(_count, "block long, part long, n binary, stats array<long>"), "run-counts")
+
+    counted = count(triples=False).unionByName(count(triples=True))
     sums = dict(counted.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect())
     width = RELIABLE + 3
     total, distinct = sums.get(0, 0), sums.get(1, 0)
@@ -189,41 +248,66 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def discounted(n: np.ndarray, length: int) -> np.ndarray:
         return n * kept[length - 2][np.minimum(n, RELIABLE + 1)]
 
+    # What any run frees at least that follows a context seen 0 to 5 times, or more often: one word and two.
+    rare = np.arange(1, RELIABLE + 2)
+    freed_at_least = [np.minimum.accumulate(np.concatenate([[1.0], rare - discounted(rare, length)])) for length in (2, 3)]
+
     def alone(n: np.ndarray) -> np.ndarray:
         return (n + 1) / (total + distinct + 1)
 
-    def context_sums(found: _Block, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each context, what the runs that this block adds free, and their chances in the smaller model."""
+    def context_sums(found: _Block, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each context, what the runs that this block adds free, and their chances in the smaller model.
+
+        Then whether this block needs the sums over all blocks, and whether it has to add to them.
+        """
         n, size = answer >> 3, len(answer)
-        freed, lower = np.zeros(size), np.zeros(size)
+        freed, lower, freed_here, backed = np.zeros(size), np.zeros(size), np.zeros(size), np.zeros(size, dtype=bool)
         for length, run, context in ((2, found.pair, found.before), (3, found.triple, found.pair_before)):
             token = np.full(size, -1)
             token[run[run >= 0]] = np.flatnonzero(run >= 0)
-            own = np.flatnonzero((token >= 0) & (answer & 1 > 0) & (n > 0))
-            at = token[own]
+            here = np.flatnonzero(token >= 0)
+            backed[context[token[here[n[here] == 0]]]] = True
+            here = here[n[here] > 0]
+            frees = n[here] - discounted(n[here], length)
+            freed_here += np.bincount(context[token[here]], frees, size)
+            mine = answer[here] & 1 > 0
+            at = token[here[mine]]
             less = alone(n[found.word[at]]) if length == 2 else discounted(n[found.pair[at]], 2) / n[found.before[at]]
-            freed += np.bincount(context[at], n[own] - discounted(n[own], length), size)
+            freed += np.bincount(context[at], frees[mine], size)
             lower += np.bincount(context[at], less, size)
         lower[answer & 2 == 0] = 0.0  # only other texts back off: in training texts every run was seen
-        return freed, lower
-
-    def add_up(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        found, answer = _Block(part["text"]), _unpacked(answers.sort_values("part")["n"], np.int64)
-        freed, lower = context_sums(found, answer)
-        some = found.shared_contexts(answer)  # what follows the others is all in this block
-        return _asked(part["block"].iloc[0], bits, found.keys[some], freed=freed[some], lower=lower[some])
+        # What follows the other contexts is all in this block.
+        shared = found.contexts() & (n > 0) & (answer & 4 == 0)
+        # Without backing off, all that counts is whether half a count is freed. Where even the rarest runs
+        # free as much, and no text backs off, no block needs the sums.
+        least = np.where(found.keys < np.uint64(2 << 62), *(a[np.minimum(n, RELIABLE + 1)] for a in freed_at_least))
+        adding = ((freed > 0) | (lower > 0)) & ((answer & 2 > 0) | (least < 0.5))
+        return freed, lower, shared & (backed | (freed_here < 0.5)), shared & adding
+
+    def add_up(half: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+        def added(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            found, answer = _Block(part), _unpacked(answers.sort_values("part")["n"], np.int64)
+            freed, lower, needed, adding = context_sums(found, answer)
+            some = np.flatnonzero((needed | adding) & ((found.keys >= HALF) == half))
+            return _asked(part["block"].iloc[0], bits, found.keys[some], freed=freed[some], lower=lower[some], needed=needed[some])
+
+        return added
+
+    def add(half: int) -> DataFrame:
+        added = texts.cogroup(counted.drop("stats").groupBy("block")).applyInPandas(
+            add_up(half), "block long, part long, keys binary, freed binary, lower binary, needed binary"
+        )
+        return land(added.groupBy("part").applyInPandas(_add, "block long, part long, freed binary, lower binary"), "context-sums")
 
-    added = texts.cogroup(counted.select("block", "part", "n").groupBy("block")).applyInPandas(
-        add_up, "block long, part long, keys binary, freed binary, lower binary"
-    )
-    added = land(added.groupBy("part").applyInPandas(_add, "block long, part long, freed binary, lower binary"), "context-sums")
+    added = add(0).unionByName(add(1))
 
     def score(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        found, answers = _Block(part["text"]), answers.sort_values("part")
+        found, answers = _Block(part), answers.sort_values("part")
         answer = _unpacked(answers["n"].dropna(), np.int64)
-        n, some = answer >> 3, found.shared_contexts(answer)
-        freed, lower = context_sums(found, answer)
-        freed[some], lower[some] = (_unpacked(answers[c].dropna(), np.float64) for c in ("freed", "lower"))
+        n = answer >> 3
+        freed, lower, needed, _ = context_sums(found, answer)
+        freed[needed], lower[needed] = (_unpacked(answers[c].dropna(), np.float64) for c in ("freed", "lower"))
+        freed[(answer & 4 == 0) & ~needed] = 0.5
         # Nothing is freed in a context that only reliable runs follow: give backing off half a count.
         followed = np.maximum(n, 1)
         over = 1 + np.maximum(0.5 - freed, 0) / followed
@@ -249,6 +333,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             }
         )
 
-    answers = counted.select("block", "part", "n").unionByName(added, allowMissingColumns=True)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)
+    answers = counted.drop("stats").unionByName(added, allowMissingColumns=True)
+    schema = f"{doc_id}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return read.drop("training").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)

@@ -13,6 +13,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -321,6 +322,19 @@ def test_katz_model_matches_a_plain_one(docs, texts, monkeypatch, block_rows):
     assert katz.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_katz_model_leaves_blocks_of_texts_in_place(docs):
+    plan = katz.score_texts(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(block") == 1  # that of the answers
+
+
+def test_words_are_told_apart_beyond_a_zero_character():
+    # Made-up texts.
+    part = pd.DataFrame({"doc_id": [1, 2, 3], "text": ["a\0b a\0c A\0B", None, " "]})
+    found = katz._Block(katz._read(part))
+    assert found.lengths.tolist() == [4, 1, 1]
+    assert found.word[0] == found.word[2] != found.word[1]
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(5)
     vocabulary = [(f"t{i}", int(n)) for i, n in enumerate(rng.integers(5, 500, 60))]
