@@ -40,8 +40,8 @@ RELIABLE = 5
 #: Stand for the start and the end of a text; no word hashes to them but by a chance of 2**-64.
 START, END = 1, 2
 
-#: Keys below this are single words and one half of the pairs.
-HALF = np.uint64(5 << 61)
+#: Keys below this are single words and a quarter of the pairs: about one half of the contexts to sum over.
+HALF = np.uint64(9 << 60)
 
 
 def _packed(values: np.ndarray) -> bytes:
